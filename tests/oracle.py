@@ -49,8 +49,8 @@ def assert_same(spark_df, con, sql: str, places: int = 6, tol: float = 1e-6):
     assert names == columns, f"columns differ: {names} != {columns}"
     want = [tuple(r) for r in res.fetchall()]
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
-    g = sorted((tuple(_norm(v, places) for v in r) for r in got), key=_key)
-    w = sorted((tuple(_norm(v, places) for v in r) for r in want), key=_key)
+    g = sorted((tuple(_norm(v, 12) for v in r) for r in got), key=lambda r: _key(tuple(_norm(v, places) for v in r)))
+    w = sorted((tuple(_norm(v, 12) for v in r) for r in want), key=lambda r: _key(tuple(_norm(v, places) for v in r)))
     for a, b in zip(g, w):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
