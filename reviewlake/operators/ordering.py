@@ -22,24 +22,9 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def global_row_number(df: DataFrame, order_by: Sequence[str], name: str = "row_number",
-                      partition_by: Sequence[str] = (), buckets: int | None = None,
-                      bounds: str = "range", value_range: tuple[float, float] | None = None) -> DataFrame:
-    """Add ``name``: 1-based position of each row ordered by ``order_by``
-    (ascending), restarting within each ``partition_by`` group.
-
-    The first ordering column must be numeric. ``bounds="range"`` cuts its
-    [min, max] into equal widths, right for ids and hashes; ``bounds="quantile"``
-    cuts at approximate quantiles for skewed values. A known ``value_range``
-    (such as the range of a hash) skips the min/max pass. ``partition_by`` must have few
-    distinct values (a label, a model name): the offsets table holds one row per
-    group and bucket and is broadcast. Rows that tie on every ordering column get
-    distinct but arbitrary numbers, so callers end the ordering with a unique key.
-    """
-    order_by = list(order_by)
-    partition_by = list(partition_by)
-    lead = order_by[0]
-    n_buckets = _bucket_count(df, buckets)
+def _bucket_expr(df: DataFrame, lead: str, n_buckets: int, bounds: str,
+                 value_range: tuple[float, float] | None) -> Column:
+    """Order-preserving bucket number 0..n_buckets-1 of the numeric column ``lead``."""
     value = F.col(lead).cast("double")
     if n_buckets <= 1:
         bucket = F.lit(0)
@@ -62,6 +47,27 @@ def global_row_number(df: DataFrame, order_by: Sequence[str], name: str = "row_n
         width = hi - lo
         bucket = F.when(width <= 0, F.lit(0)).otherwise(
             F.least(F.floor((value - lo) / width * F.lit(n_buckets)), F.lit(n_buckets - 1)))
+    return bucket
+
+
+def global_row_number(df: DataFrame, order_by: Sequence[str], name: str = "row_number",
+                      partition_by: Sequence[str] = (), buckets: int | None = None,
+                      bounds: str = "range", value_range: tuple[float, float] | None = None) -> DataFrame:
+    """Add ``name``: 1-based position of each row ordered by ``order_by``
+    (ascending), restarting within each ``partition_by`` group.
+
+    The first ordering column must be numeric. ``bounds="range"`` cuts its
+    [min, max] into equal widths, right for ids and hashes; ``bounds="quantile"``
+    cuts at approximate quantiles for skewed values. A known ``value_range``
+    (such as the range of a hash) skips the min/max pass. ``partition_by`` must have few
+    distinct values (a label, a model name): the offsets table holds one row per
+    group and bucket and is broadcast. Rows that tie on every ordering column get
+    distinct but arbitrary numbers, so callers end the ordering with a unique key.
+    """
+    order_by = list(order_by)
+    partition_by = list(partition_by)
+    lead = order_by[0]
+    bucket = _bucket_expr(df, lead, _bucket_count(df, buckets), bounds, value_range)
     with_bucket = df.withColumn("_bucket", bucket.cast("int"))
     local = with_bucket.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by)))
@@ -84,3 +90,33 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k) \
         .withColumn(rank_name, F.col(rank_name).cast("int"))
+
+
+def running_totals(df: DataFrame, order_by: Sequence[str], sums: dict[str, str],
+                   partition_by: Sequence[str] = (), buckets: int | None = None,
+                   value_range: tuple[float, float] | None = None) -> DataFrame:
+    """Add inclusive running sums ``{out: column}`` in ``order_by`` order (ascending,
+    first column numeric) within each ``partition_by`` group.
+
+    Same plan as ``global_row_number``: sums inside order-preserving buckets in
+    parallel, plus each bucket's offset from a small broadcast table. Rows that
+    tie on every ordering column should not occur (order by a unique key).
+    """
+    order_by = list(order_by)
+    partition_by = list(partition_by)
+    bucket = _bucket_expr(df, order_by[0], _bucket_count(df, buckets), "range", value_range)
+    with_bucket = df.withColumn("_bucket", bucket.cast("int"))
+    within = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    local = with_bucket
+    for out, col in sums.items():
+        local = local.withColumn(out, F.sum(col).over(within))
+    totals = with_bucket.groupBy(*partition_by, "_bucket").agg(
+        *[F.sum(col).alias(f"_t_{out}") for out, col in sums.items()])
+    before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*partition_by, "_bucket", *[
+        F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)).alias(f"_o_{out}") for out in sums])
+    joined = local.join(F.broadcast(offsets), on=[*partition_by, "_bucket"])
+    for out in sums:
+        joined = joined.withColumn(out, F.col(out) + F.col(f"_o_{out}")).drop(f"_o_{out}")
+    return joined.drop("_bucket")
