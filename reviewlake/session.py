@@ -87,5 +87,9 @@ def materialize(df):
     Cuts the lineage of a table that later steps read several times, so a lost
     executor or a second read does not recompute the upstream shuffles.
     """
+    from pyspark.sql import functions as F
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True)
+    # Fresh column ids: the checkpointed relation keeps the upstream ids, which
+    # would clash when it is joined back with tables of the same lineage.
+    return saved.select(*[F.col(c).alias(c) for c in saved.columns])
