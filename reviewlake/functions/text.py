@@ -16,11 +16,20 @@ WHITESPACE = r"\t\n\x0B\f\r\x1C-\x1F \u0085\u00A0\u1680\u2000-\u200A\u2028\u2029
 NON_SPACE = f"[^{WHITESPACE}]"
 SPACE_RUN = f"[{WHITESPACE}]+"
 
-# Text cleaning, step by step (applied in this order after lower-casing).
-LINK_PATTERN = f"(?:http|www){NON_SPACE}+"
-EMAIL_PATTERN = f"{NON_SPACE}+@{NON_SPACE}+"
+# The same white space as literal characters, without the line feed: cleaning
+# maps them all to ' ' first (a character-for-character translate), so the regex
+# steps only meet ' ' and '\n' and use small, fast classes.
+_WS_CODES = [*range(0x09, 0x0E), *range(0x1C, 0x20), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+             0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+OTHER_WHITESPACE = "".join(chr(c) for c in _WS_CODES if c not in (0x0A, 0x20))
+ALL_WHITESPACE = "".join(chr(c) for c in _WS_CODES if c != 0x20)
+
+# Text cleaning, step by step (applied in this order after lower-casing and
+# mapping white space other than the line feed to ' ').
+LINK_PATTERN = r"(?:http|www)[^ \n]+"
+EMAIL_PATTERN = r"[^ \n]+@[^ \n]+"
 TAG_PATTERN = r"<[^\n]*?>"
-SYMBOL_PATTERN = f"[^a-zA-Z0-9{WHITESPACE}.!?,'\\-]"
+SYMBOL_PATTERN = r"[^a-zA-Z0-9 \n.!?,'\-]"
 
 # Word tokens of the text model: maximal runs of two or more Unicode letters,
 # digits or underscores.
@@ -83,12 +92,13 @@ def clean_text(col: Column) -> Column:
     Deletions insert nothing, so ``a<br>b`` becomes ``ab``; punctuation
     ``. ! ? , ' -`` stays on its word.
     """
-    t = F.lower(F.coalesce(col, F.lit("")))
+    t = F.translate(F.lower(F.coalesce(col, F.lit(""))), OTHER_WHITESPACE, " " * len(OTHER_WHITESPACE))
     t = F.regexp_replace(t, LINK_PATTERN, "")
-    t = F.regexp_replace(t, EMAIL_PATTERN, "")
-    t = F.regexp_replace(t, TAG_PATTERN, "")
+    # The e-mail and tag passes only run on texts that can match them.
+    t = F.when(F.instr(t, "@") > 0, F.regexp_replace(t, EMAIL_PATTERN, "")).otherwise(t)
+    t = F.when(F.instr(t, "<") > 0, F.regexp_replace(t, TAG_PATTERN, "")).otherwise(t)
     t = F.regexp_replace(t, SYMBOL_PATTERN, "")
-    t = F.regexp_replace(t, SPACE_RUN, " ")
+    t = F.regexp_replace(t, r"[ \n]+", " ")
     return F.trim(t)
 
 
@@ -99,12 +109,14 @@ def space_tokens(cleaned: Column) -> Column:
 
 def word_count(col: Column) -> Column:
     """Number of maximal runs of non-white-space characters (0 for null)."""
-    return F.regexp_count(F.coalesce(col, F.lit("")), F.lit(f"{NON_SPACE}+"))
+    spaced = F.translate(F.coalesce(col, F.lit("")), ALL_WHITESPACE, " " * len(ALL_WHITESPACE))
+    return F.regexp_count(spaced, F.lit("[^ ]+"))
 
 
 def is_blank(col: Column) -> Column:
     """True when the text is null, empty or white space only."""
-    return F.coalesce(~F.regexp_like(col, F.lit(NON_SPACE)), F.lit(True))
+    spaced = F.translate(F.coalesce(col, F.lit("")), ALL_WHITESPACE, " " * len(ALL_WHITESPACE))
+    return F.trim(spaced) == ""
 
 
 def word_tokens(col: Column) -> Column:
