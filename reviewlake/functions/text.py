@@ -94,17 +94,20 @@ def clean_text(col: Column) -> Column:
     """
     t = F.translate(F.lower(F.coalesce(col, F.lit(""))), OTHER_WHITESPACE, " " * len(OTHER_WHITESPACE))
     t = F.regexp_replace(t, LINK_PATTERN, "")
-    # The e-mail and tag passes only run on texts that can match them.
-    t = F.when(F.instr(t, "@") > 0, F.regexp_replace(t, EMAIL_PATTERN, "")).otherwise(t)
-    t = F.when(F.instr(t, "<") > 0, F.regexp_replace(t, TAG_PATTERN, "")).otherwise(t)
+    t = F.regexp_replace(t, EMAIL_PATTERN, "")
+    t = F.regexp_replace(t, TAG_PATTERN, "")
     t = F.regexp_replace(t, SYMBOL_PATTERN, "")
     t = F.regexp_replace(t, r"[ \n]+", " ")
     return F.trim(t)
 
 
 def space_tokens(cleaned: Column) -> Column:
-    """Tokens of cleaned text: split on single spaces; '' gives no tokens."""
-    return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(F.split(cleaned, " "))
+    """Tokens of cleaned text: split on single spaces; '' gives no tokens.
+
+    Cleaned text has no leading, trailing or double spaces, so the only empty
+    piece a split can yield is the one of the empty text; dropping empties keeps
+    the expression to a single reference of the (costly) cleaned text."""
+    return F.filter(F.split(cleaned, " "), lambda x: x != "")
 
 
 def word_count(col: Column) -> Column:
