@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.votes import helpful_votes
 from reviewlake.operators.ordering import global_row_number
+from reviewlake.session import materialize
 
 PAYLOAD = ["reviewerID", "asin", "overall", "reviewText", "summary", "helpful", "day_diff",
            "unixReviewTime"]
@@ -70,10 +71,11 @@ def encode_ids(df: DataFrame, key: str, id_name: str, order: str = "review_id",
     """Add ``id_name``: the 0-based rank of each ``key`` value by its smallest
     ``order`` value (first-seen order). Null is one key.
 
-    The dictionary (one row per key) is ranked with a bucketed global row number
-    and joined back null-safely; adaptive skew-join splitting handles hot keys.
+    The dictionary (one row per key) is stored once, ranked with a bucketed
+    global row number and joined back null-safely; adaptive skew-join splitting
+    handles hot keys.
     """
-    first = df.groupBy(key).agg(F.min(order).alias("_first"))
+    first = materialize(df.groupBy(key).agg(F.min(order).alias("_first")))
     ranked = global_row_number(first, ["_first"], name="_rn", buckets=buckets)
     dictionary = ranked.select(F.col(key).alias("_key"), (F.col("_rn") - 1).alias(id_name))
     joined = df.join(dictionary, df[key].eqNullSafe(dictionary["_key"]), "inner")
@@ -83,7 +85,7 @@ def encode_ids(df: DataFrame, key: str, id_name: str, order: str = "review_id",
 def id_dictionary(df: DataFrame, key: str, id_name: str, order: str = "review_id",
                   buckets: int | None = None) -> DataFrame:
     """The ``(key, id)`` dictionary that ``encode_ids`` joins back."""
-    first = df.groupBy(key).agg(F.min(order).alias("_first"))
+    first = materialize(df.groupBy(key).agg(F.min(order).alias("_first")))
     ranked = global_row_number(first, ["_first"], name="_rn", buckets=buckets)
     return ranked.select(key, (F.col("_rn") - 1).alias(id_name))
 
