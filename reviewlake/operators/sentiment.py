@@ -182,17 +182,28 @@ def valence_token_scores(tokens: Column, lex: Lexicon) -> Column:
     return F.transform(windows, token_valence)
 
 
-def valence_summary(sentiments: Column, cleaned: Column) -> Column:
-    """struct<compound, pos, neg, neu> from per-token valences (unrounded)."""
-    total = F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + v)
-    bangs = F.least(F.length(cleaned) - F.length(F.regexp_replace(cleaned, "!", "")), F.lit(4))
-    emphasis = bangs.cast("double") * F.lit(VALENCE_EXCLAMATION)
-    total = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
-    compound = F.greatest(F.least(total / F.sqrt(total * total + F.lit(VALENCE_ALPHA)), F.lit(1.0)),
+def valence_sums(sentiments: Column, cleaned: Column) -> dict[str, Column]:
+    """The per-review sums behind the valence scores, one pass each over the
+    token valences; added as columns so the final formulas reuse them."""
+    return {
+        "_vs_total": F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + v),
+        "_vs_pos": F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + F.when(v > 0, v + 1).otherwise(0.0)),
+        "_vs_neg": F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + F.when(v < 0, v - 1).otherwise(0.0)),
+        "_vs_neu": F.size(F.filter(sentiments, lambda v: v == 0)).cast("double"),
+        "_vs_n": F.size(sentiments),
+        "_vs_bangs": F.least(F.length(cleaned) - F.length(F.regexp_replace(cleaned, "!", "")), F.lit(4)),
+    }
+
+
+def valence_summary() -> Column:
+    """struct<compound, pos, neg, neu> from the ``valence_sums`` columns
+    (unrounded)."""
+    total, pos_sum, neg_sum = F.col("_vs_total"), F.col("_vs_pos"), F.col("_vs_neg")
+    neu, n = F.col("_vs_neu"), F.col("_vs_n")
+    emphasis = F.col("_vs_bangs").cast("double") * F.lit(VALENCE_EXCLAMATION)
+    boosted = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
+    compound = F.greatest(F.least(boosted / F.sqrt(boosted * boosted + F.lit(VALENCE_ALPHA)), F.lit(1.0)),
                           F.lit(-1.0))
-    pos_sum = F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + F.when(v > 0, v + 1).otherwise(0.0))
-    neg_sum = F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + F.when(v < 0, v - 1).otherwise(0.0))
-    neu = F.size(F.filter(sentiments, lambda v: v == 0)).cast("double")
     pos_sum2 = F.when(pos_sum > F.abs(neg_sum), pos_sum + emphasis).otherwise(pos_sum)
     neg_sum2 = F.when(pos_sum < F.abs(neg_sum), neg_sum - emphasis).otherwise(neg_sum)
     denom = pos_sum2 + F.abs(neg_sum2) + neu
@@ -200,7 +211,7 @@ def valence_summary(sentiments: Column, cleaned: Column) -> Column:
     def share(x):
         return F.when(denom > 0, F.abs(x / denom)).otherwise(F.lit(0.0))
 
-    empty = F.size(sentiments) == 0
+    empty = n == 0
     return F.struct(
         F.when(empty, F.lit(0.0)).otherwise(compound).alias("compound"),
         F.when(empty, F.lit(0.0)).otherwise(share(pos_sum2)).alias("pos"),
@@ -257,7 +268,8 @@ def score_reviews(df: DataFrame, lex: Lexicon, method: str = "polarity", text: s
     if method in ("valence", "both"):
         scored = scored.withColumn("_words", valence_words(F.col("_tokens")))
         scored = scored.withColumn("_sent", valence_token_scores(F.col("_words"), lex))
-        scored = scored.withColumn("_v", valence_summary(F.col("_sent"), F.col("_clean")))
+        scored = scored.withColumns(valence_sums(F.col("_sent"), F.col("_clean")))
+        scored = scored.withColumn("_v", valence_summary())
         cols["compound"] = F.round("_v.compound", 4)
         cols["pos"] = F.round("_v.pos", 4)
         cols["neg"] = F.round("_v.neg", 4)
