@@ -6,7 +6,9 @@ NumPy, masks excluded pairs and keeps a local top-k per query. When candidates
 span several blocks, the partial lists (k per query per block) are merged with a
 per-query window limit. No cross join is planned and no all-pairs table is
 materialized: data moved is about (queries x candidate blocks + candidates x
-query blocks) rows, and each task holds two blocks.
+query blocks) rows, and each task holds two blocks. Blocks default to 16,384
+rows, so replication is 1/16,384 of the pair count, and a tile is scored in
+chunks of ``QUERY_CHUNK`` queries to bound task memory.
 
 Scores are ``transform(q.v + q_bias + c_bias + offset)``; ties are broken by the
 candidate key ascending, and ranking may use scores rounded to fixed places.
@@ -30,6 +32,11 @@ from reviewlake.functions.workers import ship_by_value
 ship_by_value(sys.modules[__name__])
 
 
+# Queries scored at once inside a tile: a chunk's score matrix is
+# QUERY_CHUNK x block_rows doubles (64 MB at the default block size).
+QUERY_CHUNK = 512
+
+
 @dataclass(frozen=True)
 class TopKSpec:
     k: int | None                   # None keeps every candidate with a positive score
@@ -57,28 +64,33 @@ def _tile_fn(spec: TopKSpec, dim: int, has_qbias: bool, has_cbias: bool, has_exc
             return pd.DataFrame({"_qkey": qpdf["_qkey"].iloc[:0], "_rank": pd.Series([], dtype="int32"),
                                  "_ckey": cpdf["_ckey"].iloc[:0], "_score": pd.Series([], dtype="float64")})
         cpdf = cpdf.sort_values("_ckey", kind="stable").reset_index(drop=True)
-        q = _stack(qpdf["_qvec"], dim, dtype)
         c = _stack(cpdf["_cvec"], dim, dtype)
+        cbias = cpdf["_cbias"].to_numpy(dtype=np.float64) if has_cbias else None
+        ckeys = cpdf["_ckey"].to_numpy()
+        index = {key: j for j, key in enumerate(ckeys.tolist())} if has_exclude else None
+        parts = [_chunk(qpdf.iloc[start:start + QUERY_CHUNK], c, cbias, ckeys, index)
+                 for start in range(0, len(qpdf), QUERY_CHUNK)]
+        return pd.concat(parts, ignore_index=True)[out_columns]
+
+    def _chunk(qpdf, c, cbias, ckeys, index) -> pd.DataFrame:
+        q = _stack(qpdf["_qvec"], dim, dtype)
         s = (q @ c.T).astype(np.float64)
         if has_qbias:
             s += qpdf["_qbias"].to_numpy(dtype=np.float64)[:, None]
-        if has_cbias:
-            s += cpdf["_cbias"].to_numpy(dtype=np.float64)[None, :]
+        if cbias is not None:
+            s += cbias[None, :]
         s += spec.offset
         if spec.transform == "sigmoid":
             s = 1.0 / (1.0 + np.exp(-s))
         if spec.round_places is not None:
             s = np.round(s, spec.round_places)
-        ckeys = cpdf["_ckey"].to_numpy()
         qkeys = qpdf["_qkey"].to_numpy()
         valid = np.ones(s.shape, dtype=bool)
         if spec.exclude_self:
-            same = qkeys[:, None] == ckeys[None, :]
-            valid &= ~same
+            valid &= ~(qkeys[:, None] == ckeys[None, :])
             if spec.upper_only:
                 valid &= ckeys[None, :] > qkeys[:, None]
-        if has_exclude:
-            index = {key: j for j, key in enumerate(ckeys.tolist())}
+        if index is not None:
             for i, ex in enumerate(qpdf["_exclude"].to_numpy()):
                 if ex is None or len(ex) == 0:
                     continue
@@ -89,7 +101,7 @@ def _tile_fn(spec: TopKSpec, dim: int, has_qbias: bool, has_cbias: bool, has_exc
             keep = valid & (s > (spec.min_score if spec.min_score is not None else -np.inf))
             qi, ci = np.nonzero(keep)
             return pd.DataFrame({"_qkey": qkeys[qi], "_rank": np.zeros(len(qi), dtype=np.int32),
-                                 "_ckey": ckeys[ci], "_score": s[qi, ci]})[out_columns]
+                                 "_ckey": ckeys[ci], "_score": s[qi, ci]})
         masked = np.where(valid, s, -np.inf)
         k = min(spec.k, masked.shape[1])
         # Stable sort of negated scores keeps ascending candidate keys among ties.
@@ -101,14 +113,14 @@ def _tile_fn(spec: TopKSpec, dim: int, has_qbias: bool, has_cbias: bool, has_exc
         ranks = np.tile(np.arange(1, k + 1, dtype=np.int32), len(qkeys))
         ok = np.isfinite(flat_score)
         return pd.DataFrame({"_qkey": qkeys[qi[ok]], "_rank": ranks[ok], "_ckey": ckeys[flat_idx[ok]],
-                             "_score": flat_score[ok]})[out_columns]
+                             "_score": flat_score[ok]})
 
     return tile
 
 
 def dense_topk(queries: DataFrame, candidates: DataFrame, spec: TopKSpec, *, query_key: str, query_vec: str,
                cand_key: str, cand_vec: str, query_bias: str | None = None, cand_bias: str | None = None,
-               exclude: str | None = None, dim: int | None = None, block_rows: int = 2048,
+               exclude: str | None = None, dim: int | None = None, block_rows: int = 16_384,
                query_blocks: int | None = None) -> DataFrame:
     """Top ``spec.k`` candidates per query by (transformed) dot product.
 
