@@ -26,29 +26,39 @@ def keyword_tokens(cleaned: Column, stop_words: list[str] = KEYWORD_STOP_WORDS,
                     lambda t: (F.length(t) >= min_length) & ~F.array_contains(stop, t))
 
 
-def token_counts(tokens: Column) -> Column:
-    """array<struct<token, count, first>>: each distinct token of the array with
-    its count and 0-based first position, in order of first appearance.
-
-    ``tokens`` should be a column reference: an expression would be re-evaluated
-    inside the lambda for every distinct token."""
-    distinct = F.array_distinct(tokens)
-    return F.transform(distinct, lambda d, i: F.struct(
-        d.alias("token"),
-        F.size(F.filter(tokens, lambda t: t == d)).cast("bigint").alias("count"),
-        i.alias("first")))
+def with_token_counts(df: DataFrame, tokens: str, out: str = "_counts") -> DataFrame:
+    """Add ``out``: array<struct<neg, first, token, count>>, each distinct token
+    of the ``tokens`` array column with its count (``neg`` is minus the count)
+    and 0-based first position, in no particular order.
+
+    One native sort of (token, position) pairs puts each token's occurrences in
+    a run whose first element holds its first position; run lengths are the
+    counts. O(n log n) per row, whatever the length of the text.
+    """
+    pairs = df.withColumn("_sorted", F.array_sort(F.transform(tokens, lambda t, i: F.struct(
+        t.alias("token"), i.alias("pos")))))
+    n = F.size("_sorted")
+    starts = F.when(n == 0, F.array().cast("array<int>")).otherwise(F.filter(
+        F.sequence(F.lit(0), n - 1),
+        lambda i: (i == 0) | (F.get(F.col("_sorted"), i)["token"] != F.get(F.col("_sorted"), i - 1)["token"])))
+    runs = pairs.withColumn("_starts", starts)
+    counted = runs.withColumn(out, F.transform("_starts", lambda st, k: F.struct(
+        (-(F.coalesce(F.get(F.col("_starts"), k + 1), F.size("_sorted")) - st)).cast("bigint").alias("neg"),
+        F.get(F.col("_sorted"), st)["pos"].alias("first"),
+        F.get(F.col("_sorted"), st)["token"].alias("token"),
+        (F.coalesce(F.get(F.col("_starts"), k + 1), F.size("_sorted")) - st).cast("bigint").alias("count"))))
+    return counted.drop("_sorted", "_starts")
 
 
 def review_keywords(df: DataFrame, text: str = "reviewText", key: str = "review_id", k: int = 10) -> DataFrame:
     """Per review, its k most frequent keywords (count descending, first
     position ascending), one row per rank; reviews without keywords give none."""
     toks = df.select(key, keyword_tokens(clean_text(F.col(text))).alias("_toks"))
-    counts = token_counts(F.col("_toks"))
-    ordered = F.array_sort(F.transform(counts, lambda c: F.struct(
-        (-c["count"]).alias("neg"), c["first"].alias("first"), c["token"].alias("token"),
-        c["count"].alias("count"))))
-    top = F.slice(ordered, 1, k)
-    return (toks.select(key, F.posexplode(top).alias("pos", "kw"))
+    counted = with_token_counts(toks, "_toks")
+    top = F.slice(F.array_sort("_counts"), 1, k)
+    # The outer generator plus a filter on its output: a plain explode makes the
+    # optimizer infer a size filter and push it below the token work, inlining it.
+    return (counted.select(key, F.posexplode_outer(top).alias("pos", "kw")).where(F.col("kw").isNotNull())
             .select(key, (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("kw.token").alias("keyword"), F.col("kw.count").alias("count")))
 
@@ -62,7 +72,8 @@ def group_keywords(df: DataFrame, group: str = "asin", text: str = "reviewText",
     """
     from reviewlake.operators.ordering import top_k
     toks = df.select(group, keyword_tokens(clean_text(F.col(text))).alias("_toks"))
-    per_row = toks.select(group, F.explode(token_counts(F.col("_toks"))).alias("c"))
+    per_row = (with_token_counts(toks, "_toks").select(group, F.explode_outer("_counts").alias("c"))
+               .where(F.col("c").isNotNull()))
     totals = (per_row.groupBy(group, F.col("c.token").alias("keyword"))
               .agg(F.sum("c.count").cast("bigint").alias("count"),
                    F.count(F.lit(1)).cast("bigint").alias("reviews")))
