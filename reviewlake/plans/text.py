@@ -109,7 +109,8 @@ def sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, positives and positive share per UTC calendar day."""
     labelled = _labelled(spark, data_dir, ["unixReviewTime", "reviewText"]).where(
         F.col("unixReviewTime").isNotNull())
-    day = F.to_date(F.timestamp_seconds("unixReviewTime"))
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int"))
     return (labelled.groupBy(day.alias("day"))
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_if(F.col("sentiment") == "positive").alias("positive"))

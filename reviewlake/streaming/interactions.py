@@ -33,10 +33,13 @@ EVENT_COLUMNS = ["event_id", "user_id", "item_id", "interaction_type", "rating",
 
 
 def client_time(ts: Column) -> Column:
-    """The client timestamp as an instant: offsets honoured, none means UTC (the
-    session zone); null when missing or not an ISO-8601 date-time."""
+    """The client timestamp as an instant: offsets honoured, none means UTC;
+    null when missing or not an ISO-8601 date-time."""
     ok = F.coalesce(ts.rlike(ISO_DATETIME), F.lit(False))
-    return F.when(ok, F.try_to_timestamp(F.regexp_replace(ts, " ", "T")))
+    iso = F.regexp_replace(ts, " ", "T")
+    # No offset means UTC, whatever the session time zone.
+    zoned = F.when(iso.rlike(r"(Z|[+-]\d{2}:\d{2})$"), iso).otherwise(F.concat(iso, F.lit("Z")))
+    return F.when(ok, F.try_to_timestamp(zoned))
 
 
 def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
