@@ -151,17 +151,17 @@ def valence_words(tokens: Column) -> Column:
 
 
 def valence_token_scores(tokens: Column, lex: Lexicon) -> Column:
-    """Per-token valence after boosters, negation and 'but' weighting (0 for
-    tokens outside the lexicon). ``tokens`` is a column of punctuation-stripped
+    """Valences of the lexicon hits after boosters, negation and 'but'
+    weighting, in token order (tokens outside the lexicon score 0 and are left
+    out). ``tokens`` is a column of punctuation-stripped
     words (see ``valence_words``)."""
     val, inten, neg = lex.valence_map(), lex.intensifier_map(), lex.negator_array()
     but_at = F.array_position(tokens, F.lit("but"))  # 1-based, 0 when absent
     windows = F.arrays_zip(_with_previous(tokens, back=3).alias("z"),
                            F.array_repeat(but_at, F.size(tokens)).alias("but"))
 
-    def token_valence(e, i):
-        z, but = e["z"], e["but"]
-        v = F.element_at(val, z["t"])
+    def token_valence(h):
+        z, but, i, v = h["e"]["z"], h["e"]["but"], h["i"], h["v"]
         boost = F.lit(0.0)
         negated = F.lit(False)
         for back, decay in ((1, 1.0), (2, 0.95), (3, 0.9)):
@@ -177,20 +177,24 @@ def valence_token_scores(tokens: Column, lex: Lexicon) -> Column:
         weight = (F.when(but == 0, F.lit(1.0))
                   .when(i + 1 < but, F.lit(BUT_BEFORE))
                   .when(i + 1 > but, F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
-        return F.when(v.isNull(), F.lit(0.0)).otherwise(s * weight)
+        return s * weight
 
-    return F.transform(windows, token_valence)
+    # The context rules run on lexicon hits only; other tokens score 0.
+    hits = F.filter(F.transform(windows, lambda e, i: F.struct(e.alias("e"), i.alias("i"),
+                                                              F.element_at(val, e["z"]["t"]).alias("v"))),
+                    lambda h: h["v"].isNotNull())
+    return F.transform(hits, token_valence)
 
 
-def valence_sums(sentiments: Column, cleaned: Column) -> dict[str, Column]:
+def valence_sums(sentiments: Column, tokens: Column, cleaned: Column) -> dict[str, Column]:
     """The per-review sums behind the valence scores, one pass each over the
     token valences; added as columns so the final formulas reuse them."""
     return {
         "_vs_total": F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + v),
         "_vs_pos": F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + F.when(v > 0, v + 1).otherwise(0.0)),
         "_vs_neg": F.aggregate(sentiments, F.lit(0.0), lambda acc, v: acc + F.when(v < 0, v - 1).otherwise(0.0)),
-        "_vs_neu": F.size(F.filter(sentiments, lambda v: v == 0)).cast("double"),
-        "_vs_n": F.size(sentiments),
+        "_vs_neu": (F.size(tokens) - F.size(F.filter(sentiments, lambda v: v != 0))).cast("double"),
+        "_vs_n": F.size(tokens),
         "_vs_bangs": F.least(F.length(cleaned) - F.length(F.regexp_replace(cleaned, "!", "")), F.lit(4)),
     }
 
@@ -268,7 +272,7 @@ def score_reviews(df: DataFrame, lex: Lexicon, method: str = "polarity", text: s
     if method in ("valence", "both"):
         scored = scored.withColumn("_words", valence_words(F.col("_tokens")))
         scored = scored.withColumn("_sent", valence_token_scores(F.col("_words"), lex))
-        scored = scored.withColumns(valence_sums(F.col("_sent"), F.col("_clean")))
+        scored = scored.withColumns(valence_sums(F.col("_sent"), F.col("_words"), F.col("_clean")))
         scored = scored.withColumn("_v", valence_summary())
         cols["compound"] = F.round("_v.compound", 4)
         cols["pos"] = F.round("_v.pos", 4)
