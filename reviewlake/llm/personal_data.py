@@ -20,11 +20,13 @@ KINDS = ("email", "ip", "card", "phone")
 _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 # An address can only begin where its local part does, or right after the last match.
 EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_HOST}++" + many(rf"\.{_HOST}++")
-IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = "[0-9]" + many(r"[\x20-]?[0-9]")
+# Patterns begin with a plain character class, which the matcher skips through fastest.
+IP = r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
+# Longer runs of digits are taken whole, so that no part of them passes for a card number.
+CARD = r"[0-9](?>(?:[\x20-]?[0-9]){12})(?:" + many(r"[\x20-]?[0-9]") + ")?+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A word, up to three signs and blanks, and a token with a digit in it: what a pattern is made of.
-CONTEXT = r"(?<![A-Za-z])[A-Za-z]{2,24}[:=#]?\x20[A-Za-z0-9+(][A-Za-z0-9+()./@_-]{4,63}(?![^\s,;])"
+CONTEXT = r"[A-Za-z](?<![A-Za-z][A-Za-z])[A-Za-z]{1,23}+[:=#]?\x20(?=[A-Za-z+()./@_-]{0,62}[0-9])[A-Za-z0-9+(][A-Za-z0-9+()./@_-]{4,63}(?![^\s,;])"
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -33,17 +35,20 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
+def _with(text: Column, sign: str) -> Column:
+    """The text if it has what every match needs, else an empty one: most texts have none."""
+    return F.when(text.rlike(sign), text).otherwise("")
+
+
 def base_spans(text: Column, kind: str) -> Column:
     """Valid matches of one kind; failing ones are dropped and not tried again elsewhere."""
-    text = F.coalesce(text, F.lit(""))
     if kind == "email":
-        return matches(F.when(F.contains(text, F.lit("@")), text).otherwise(""), EMAIL)
+        return matches(_with(text, "@"), EMAIL)
     if kind == "ip":
-        return F.filter(matches(text, IP), lambda m: m["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"))
+        return F.filter(matches(_with(text, "[0-9][.][0-9]"), IP), lambda m: m["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"))
     if kind == "card":
-        long = F.filter(matches(text, CARD), lambda m: F.length(m["value"]) >= 13)
-        return F.filter(long, lambda m: F.length(_digits(m["value"])).between(13, 19) & F.call_function("luhn_check", _digits(m["value"])))
-    found = matches(F.when(F.contains(text, F.lit("+")), text).otherwise(""), PHONE)
+        return F.filter(matches(_with(text, "[0-9][0-9 -]{12}"), CARD), lambda m: F.length(_digits(m["value"])).between(13, 19) & F.call_function("luhn_check", _digits(m["value"])))
+    found = matches(_with(text, "[+]"), PHONE)
     return F.filter(found, lambda m: F.length(_digits(m["value"])).between(9, 15))
 
 
@@ -54,7 +59,7 @@ def _typed(kind: str, spans: Column) -> Column:
 
 def _candidates(text: Column) -> Column:
     """Tokens with a digit and the pattern that introduces them."""
-    found = F.filter(matches(F.coalesce(text, F.lit("")), CONTEXT), lambda m: F.substring_index(m["value"], " ", -1).rlike("[0-9]"))
+    found = matches(_with(text, "[0-9]"), CONTEXT)
 
     def split(m: Column) -> Column:
         value = F.substring_index(m["value"], " ", -1)

@@ -37,8 +37,9 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    Rule("access", "AKIA[A-Z0-9]+", 0, 16),
-    Rule("hex", "[0-9a-f]+", 0, 32),
+    # Runs that take all they can: asking for the least length at once finds the same ones.
+    Rule("access", "AKIA[A-Z0-9]{12,}", 0, 16),
+    Rule("hex", "[0-9a-f]{32,}", 0, 32),
 )
 
 Query = frozenset  # sets of trigrams of which one must be present in full; none: any text may match

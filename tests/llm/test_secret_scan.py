@@ -14,9 +14,12 @@ from reviewlake.llm import secret_scan
 from reviewlake.llm.spans import joined
 
 
+PATTERNS = {"assign": secret_scan.RULES[0].pattern, "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+
+
 def plain(text):
     found = [(m.start(), rank, m.end(), r.kind) for rank, r in enumerate(secret_scan.RULES)
-             for m in re.finditer(r.pattern, text or "", re.ASCII) if len(m[r.group]) >= r.least]
+             for m in re.finditer(PATTERNS[r.kind], text or "", re.ASCII) if len(m[r.group]) >= r.least]
     return ",".join(f"{k}:{a}:{b}" for a, _, b, k in sorted(found))
 
 
