@@ -27,8 +27,10 @@ ALL_WHITESPACE = "".join(chr(c) for c in _WS_CODES if c != 0x20)
 # Text cleaning, step by step (applied in this order after lower-casing and
 # mapping white space other than the line feed to ' ').
 LINK_PATTERN = r"(?:http|www)[^ \n]+"
-EMAIL_PATTERN = r"[^ \n]+@[^ \n]+"
-TAG_PATTERN = r"<[^\n]*?>"
+# Both read each character once, however long a word or an unclosed tag is: an
+# address starts with its token, and an unclosed '<' is put back as it was.
+EMAIL_PATTERN = r"(?<![^ \n])[^ \n][^ \n@]*+@[^ \n]+"
+TAG_PATTERN = r"<[^\n>]*+>|(<[^\n>]*+)"
 SYMBOL_PATTERN = r"[^a-zA-Z0-9 \n.!?,'\-]"
 
 # Word tokens of the text model: maximal runs of two or more Unicode letters,
@@ -95,7 +97,7 @@ def clean_text(col: Column) -> Column:
     t = F.translate(F.lower(F.coalesce(col, F.lit(""))), OTHER_WHITESPACE, " " * len(OTHER_WHITESPACE))
     t = F.regexp_replace(t, LINK_PATTERN, "")
     t = F.regexp_replace(t, EMAIL_PATTERN, "")
-    t = F.regexp_replace(t, TAG_PATTERN, "")
+    t = F.regexp_replace(t, TAG_PATTERN, "$1")
     t = F.regexp_replace(t, SYMBOL_PATTERN, "")
     t = F.regexp_replace(t, r"[ \n]+", " ")
     return F.trim(t)
@@ -125,7 +127,3 @@ def is_blank(col: Column) -> Column:
 def word_tokens(col: Column) -> Column:
     """Lower-cased word tokens (2+ letters, digits or underscores) of raw text."""
     return F.regexp_extract_all(F.lower(F.coalesce(col, F.lit(""))), F.lit(WORD_TOKEN_PATTERN), 0)
-
-
-def string_array(words: list[str]) -> Column:
-    return F.array(*[F.lit(w) for w in words])

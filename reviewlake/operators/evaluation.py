@@ -74,10 +74,10 @@ def roc_auc(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     class is absent."""
     curve = threshold_curve(preds, group)
     # For score s: negatives strictly below s = N - fp(s); equal ones count half.
-    wins = F.col("pos") * (F.col("N") - F.col("fp") + F.lit(0.5) * F.col("neg"))
+    wins = F.col("pos").cast("double") * (F.col("N") - F.col("fp") + F.lit(0.5) * F.col("neg"))
     return curve.groupBy(*group).agg(
         F.when((F.first("P") > 0) & (F.first("N") > 0),
-               F.sum(wins) / (F.first("P") * F.first("N"))).alias("auc"))
+               F.sum(wins) / (F.first("P").cast("double") * F.first("N"))).alias("auc"))
 
 
 def roc_curve(preds: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -240,8 +240,8 @@ def binned_roc_auc(preds: DataFrame, group: Sequence[str], bins: int = 10_000) -
     return cum.groupBy(*group).agg(
         (F.sum("pos") + F.sum("neg")).cast("bigint").alias("rows"),
         F.when((F.sum("pos") > 0) & (F.sum("neg") > 0),
-               F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))
-               / (F.sum("pos") * F.sum("neg"))).alias("auc"))
+               F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg")))
+               / (F.sum("pos").cast("double") * F.sum("neg"))).alias("auc"))
 
 
 def per_user_ranking(preds: DataFrame, group: Sequence[str], user: str, k: int = 10,

@@ -29,28 +29,32 @@ def ingest_interactions(spark: SparkSession, data_dir: str, out: str | None = No
     """Append every distinct event of the feed, with client and arrival times, to
     a durable interaction table; return the table."""
     out = out or output_dir(spark, "ingest_interactions")
-    feed.ingest(spark, source or _source(data_dir), f"{out}/interactions", f"{out}/_checkpoint",
-                max_files_per_trigger)
-    return spark.read.parquet(f"{out}/interactions").select(*feed.EVENT_COLUMNS)
+    feed.run_new_events(spark, source or _source(data_dir), f"{out}/interactions", f"{out}/_checkpoint",
+                        max_files_per_trigger=max_files_per_trigger)
+    return feed.events_table(spark, f"{out}/interactions")
 
 
 def stream_interaction_counts(spark: SparkSession, data_dir: str, out: str | None = None,
                               source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct events per delivered type, plus the total."""
     out = out or output_dir(spark, "stream_interaction_counts")
-    feed.aggregate_stream(spark, source or _source(data_dir), f"{out}/counts", f"{out}/_checkpoint",
-                          feed.type_counts, max_files_per_trigger)
-    return feed.with_total(feed.latest_version(spark, f"{out}/counts"))
+    feed.run_new_events(spark, source or _source(data_dir), f"{out}/events", f"{out}/_checkpoint",
+                        lambda events, batch: feed.write_version(feed.type_counts(events), f"{out}/counts", batch),
+                        max_files_per_trigger)
+    counts = feed.committed_rows(spark, f"{out}/counts")
+    return feed.with_total(counts.groupBy("interaction_type").agg(F.sum("events").alias("events")))
 
 
 def stream_seen_items(spark: SparkSession, data_dir: str, out: str | None = None,
                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per (user, item) touched in the feed: distinct events, first and last arrival."""
     out = out or output_dir(spark, "stream_seen_items")
-    feed.aggregate_stream(spark, source or _source(data_dir), f"{out}/pairs", f"{out}/_checkpoint",
-                          feed.pair_activity, max_files_per_trigger)
-    return feed.latest_version(spark, f"{out}/pairs").select(
-        "user_id", "item_id", F.col("events").cast("bigint"), "first_ingested", "last_ingested")
+    feed.run_new_events(spark, source or _source(data_dir), f"{out}/events", f"{out}/_checkpoint",
+                        lambda events, batch: feed.write_version(feed.pair_activity(events), f"{out}/pairs", batch),
+                        max_files_per_trigger)
+    return feed.committed_rows(spark, f"{out}/pairs").groupBy("user_id", "item_id").agg(
+        F.sum("events").alias("events"), F.min("first_ingested").alias("first_ingested"),
+        F.max("last_ingested").alias("last_ingested"))
 
 
 def refresh_recommendations_stream(spark: SparkSession, data_dir: str, k: int = 10, out: str | None = None,
@@ -65,11 +69,9 @@ def refresh_recommendations_stream(spark: SparkSession, data_dir: str, k: int =
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.select("user_id", "item_id").distinct()
-        pairs.write.mode("overwrite").parquet(f"{touched_table}/version={batch_id}")
-        refresh.commit(spark, touched_table, batch_id)
+        feed.write_version(pairs, touched_table, batch_id)
         active = pairs.select("user_id").distinct().join(ctx.users.select("user_id"), on="user_id", how="left_semi")
-        versions = [v for v in refresh.committed(spark, touched_table) if v <= batch_id]
-        touched = (spark.read.parquet(touched_table).where(F.col("version").isin(versions))
+        touched = (feed.committed_rows(spark, touched_table, before=batch_id + 1)
                    .join(active, on="user_id", how="left_semi")
                    .join(ctx.catalog.select("item_id"), on="item_id", how="left_semi")
                    .select("user_id", "item_id"))
@@ -77,11 +79,10 @@ def refresh_recommendations_stream(spark: SparkSession, data_dir: str, k: int =
         users = ctx.users.join(active, on="user_id", how="left_semi")
         scored = rec.users_with_exclusions(users, seen, ctx.catalog_size)
         lists = rec.mf_top_k(scored, ctx.catalog, k, ctx.g, exclude="exclude")
-        lists.write.mode("overwrite").parquet(f"{recs_table}/version={batch_id}")
-        refresh.commit(spark, recs_table, batch_id)
+        feed.write_version(lists, recs_table, batch_id)
 
-    stream = feed.deduplicated(feed.read_feed(spark, source or _source(data_dir), max_files_per_trigger))
-    feed.run_available(stream.writeStream.foreachBatch(on_batch), f"{out}/_checkpoint")
+    feed.run_new_events(spark, source or _source(data_dir), f"{out}/events", f"{out}/_checkpoint", on_batch,
+                        max_files_per_trigger)
     return refresh.latest_per_key(spark, recs_table, ["user_id"]).select("user_id", "rank", "item_id", "score")
 
 
@@ -99,12 +100,11 @@ def online_model_update(spark: SparkSession, data_dir: str, lr: float = 1e-4, ou
     base_items = tables.item_factors(spark, data_dir).select("item_id", "factors", "bias")
     users_table, items_table, loss_table = f"{out}/users", f"{out}/items", f"{out}/losses"
 
-    def current(base: DataFrame, table: str, key: str, before: int) -> DataFrame:
-        versions = [v for v in refresh.committed(spark, table) if v < before]
+    def current(base: DataFrame, table: str, key: str, before: int | None = None) -> DataFrame:
+        deltas = feed.committed_rows(spark, table, before)
         model = base.withColumn("version", F.lit(-1).cast("long"))
-        if versions:
-            deltas = spark.read.parquet(table).where(F.col("version").isin(versions))
-            model = model.unionByName(deltas.select(key, "factors", "bias", F.col("version").cast("long")))
+        if deltas is not None:
+            model = model.unionByName(deltas.select(key, "factors", "bias", "version"))
         newest = model.groupBy(key).agg(F.max("version").alias("version"))
         return model.join(newest, on=[key, "version"]).drop("version")
 
@@ -114,23 +114,19 @@ def online_model_update(spark: SparkSession, data_dir: str, lr: float = 1e-4, ou
         users = materialize(current(base_users, users_table, "user_id", batch_id))
         items = materialize(current(base_items, items_table, "item_id", batch_id))
         gu, gi, loss = refresh.mf_gradients(labelled, users, items, g)
-        refresh.sign_step(users, gu, "user_id", lr).write.mode("overwrite").parquet(f"{users_table}/version={batch_id}")
-        refresh.sign_step(items, gi, "item_id", lr).write.mode("overwrite").parquet(f"{items_table}/version={batch_id}")
-        loss.write.mode("overwrite").parquet(f"{loss_table}/version={batch_id}")
-        for table in (users_table, items_table, loss_table):
-            refresh.commit(spark, table, batch_id)
-
-    stream = feed.deduplicated(feed.read_feed(spark, source or _source(data_dir), max_files_per_trigger))
-    feed.run_available(stream.writeStream.foreachBatch(on_batch), f"{out}/_checkpoint")
-    last = max(refresh.committed(spark, users_table), default=-1) + 1
-    users = current(base_users, users_table, "user_id", last)
-    items = current(base_items, items_table, "item_id", last)
+        feed.write_version(refresh.sign_step(users, gu, "user_id", lr), users_table, batch_id)
+        feed.write_version(refresh.sign_step(items, gi, "item_id", lr), items_table, batch_id)
+        feed.write_version(loss, loss_table, batch_id)
+
+    feed.run_new_events(spark, source or _source(data_dir), f"{out}/events", f"{out}/_checkpoint", on_batch,
+                        max_files_per_trigger)
+    users = current(base_users, users_table, "user_id")
+    items = current(base_items, items_table, "item_id")
 
     def versioned(model: DataFrame, base: DataFrame, key: str, table: str) -> DataFrame:
-        versions = refresh.committed(spark, table)
-        if versions:
-            latest = spark.read.parquet(table).where(F.col("version").isin(versions)) \
-                .groupBy(key).agg((F.max("version") + 1).alias("version"))
+        deltas = feed.committed_rows(spark, table)
+        if deltas is not None:
+            latest = deltas.groupBy(key).agg((F.max("version") + 1).alias("version"))
         else:
             latest = base.select(key).where(F.lit(False)).withColumn("version", F.lit(0).cast("long"))
         return model.join(latest, on=key, how="left").select(

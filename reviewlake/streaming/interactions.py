@@ -1,34 +1,33 @@
 """Structured Streaming over the interaction feed.
 
-The feed is read as a file stream with an explicit schema. Re-delivered copies
-are identical rows (same ``event_id`` and ``ingested_at``), so they are dropped
-with a watermark on the arrival time: the dedup state only covers the last
-``DEDUP_HORIZON`` of arrivals instead of every event ever seen. Each query keeps
-its progress and state in its own checkpoint folder, so a stopped run resumes
-where it left off without losing or repeating events.
-
-Aggregates are emitted in complete mode through ``foreachBatch`` as versioned
-tables: version ``v`` is written, then a commit marker for ``v``; readers take
-the newest committed version, so a crash mid-write is never visible and a
-replayed batch rewrites the same version.
+The feed is read as a file stream with an explicit schema. Every micro-batch is
+compared with the durable event log, so a re-delivered event counts once however
+late it or its copy arrives: copies share their arrival time, which limits the
+comparison to the log's days that occur in the batch. Each query keeps its
+progress in its own checkpoint folder, so a stopped run resumes where it left off.
+
+What a batch changes is written as version ``v``, then a commit marker for
+``v``; readers take committed versions only, so a crash mid-write is never
+visible and a replayed batch rewrites the same version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.sources.tables import INTERACTIONS_SCHEMA
 
-DEDUP_HORIZON = "2 days"
-
 # ISO-8601 date-time: 'T' or one space between date and time, optional seconds
 # fraction, optional 'Z' or +-hh:mm offset.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
+LOG_SCHEMA = ("event_id long, user_id long, item_id long, interaction_type string, rating double, event_time timestamp, "
+              "ingested_at timestamp, batch long, arrival_day date")
 EVENT_COLUMNS = ["event_id", "user_id", "item_id", "interaction_type", "rating", "event_time", "ingested_at"]
 
 
@@ -52,13 +51,6 @@ def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | Non
     return reader.parquet(source)
 
 
-def deduplicated(events: DataFrame) -> DataFrame:
-    """Drop re-delivered copies (same event id and arrival time), with state
-    bounded by a watermark on the arrival time."""
-    return (events.withWatermark("ingested_at", DEDUP_HORIZON)
-            .dropDuplicates(["event_id", "ingested_at"]))
-
-
 def normalized(events: DataFrame) -> DataFrame:
     """Events as stored: fields kept as delivered, plus the parsed client time."""
     return events.withColumn("event_time", client_time(F.col("timestamp"))).select(*EVENT_COLUMNS)
@@ -71,47 +63,63 @@ def run_available(query_builder, checkpoint: str):
     return q
 
 
-def ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
-           max_files_per_trigger: int | None = None) -> None:
-    """Append every distinct event to the durable interaction table (exactly
-    once, through the file sink's log and the checkpoint)."""
-    stream = normalized(deduplicated(read_feed(spark, source, max_files_per_trigger)))
-    run_available(stream.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
-
-
-def versioned_writer(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink writing each batch as version ``batch_id`` and then a
-    commit marker; replays rewrite the same version."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite") \
-            .parquet(f"{table}/_commits/{batch_id}")
-    return write
-
-
-def committed_versions(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/_commits/*")
-
-
-def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    newest = committed_versions(spark, table).agg(F.max("version")).first()[0]
-    if newest is None:
-        raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(f"{table}/version={newest}")
-
-
-def aggregate_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     aggregate: Callable[[DataFrame], DataFrame],
-                     max_files_per_trigger: int | None = None) -> None:
-    """Run a stateful aggregate of the deduplicated feed in complete mode into a
-    versioned table; state lives in the checkpoint and survives restarts."""
-    agg = aggregate(deduplicated(read_feed(spark, source, max_files_per_trigger)))
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(versioned_writer(spark, table)), checkpoint)
+def read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table under ``path``, or None if nothing has been written there yet.
+    Any other failure to read is raised."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def write_version(rows: DataFrame, table: str, version: int) -> None:
+    """Write rows as one version, replacing an earlier attempt, and commit it."""
+    rows.write.mode("overwrite").parquet(f"{table}/version={version}")
+    rows.sparkSession.createDataFrame([(version,)], "version long").write.mode("overwrite").parquet(f"{table}/_commits/{version}")
+
+
+def committed_rows(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """Rows of all committed versions (those below ``before``), with their ``version``;
+    None if there are none."""
+    marks = read_existing(spark, f"{table}/_commits/*")
+    if marks is None or (before is not None and (marks := marks.where(F.col("version") < before)).isEmpty()):
+        return None
+    rows = spark.read.parquet(table).withColumn("version", F.col("version").cast("long"))
+    if before is not None:
+        rows = rows.where(F.col("version") < before)
+    return rows.join(marks.distinct(), on="version", how="left_semi")
+
+
+def events_table(spark: SparkSession, log: str) -> DataFrame:
+    """All distinct events stored in an event log."""
+    return spark.read.schema(LOG_SCHEMA).parquet(log).select(*EVENT_COLUMNS)
+
+
+def run_new_events(spark: SparkSession, source: str, log: str, checkpoint: str,
+                   handle: Callable[[DataFrame, int], None] | None = None,
+                   max_files_per_trigger: int | None = None) -> None:
+    """Append every event not met before to the log, and pass each micro-batch's new
+    events to ``handle``. A replayed batch is compared with earlier batches only."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        events = normalized(batch.dropDuplicates(["event_id"])).withColumn("arrival_day", F.to_date("ingested_at"))
+        stored = read_existing(spark, log, LOG_SCHEMA)
+        if stored is not None:
+            days = [r[0] for r in events.select("arrival_day").distinct().collect()]
+            known = stored.where((F.col("batch") < batch_id) & F.col("arrival_day").isin(days)).select("event_id")
+            events = events.join(known, on="event_id", how="left_anti")
+        own = f"{log}/batch={batch_id}"
+        events.write.mode("overwrite").partitionBy("arrival_day").parquet(own)
+        if handle:
+            handle(spark.read.schema(LOG_SCHEMA).parquet(own).select(*EVENT_COLUMNS), batch_id)
+
+    run_available(read_feed(spark, source, max_files_per_trigger).writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def type_counts(events: DataFrame) -> DataFrame:
-    """Distinct events per delivered interaction type (no normalization)."""
+    """Events per delivered interaction type (no normalization)."""
     return events.groupBy("interaction_type").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -123,7 +131,7 @@ def with_total(counts: DataFrame) -> DataFrame:
 
 
 def pair_activity(events: DataFrame) -> DataFrame:
-    """Per (user, item): distinct events and first and last arrival."""
+    """Per (user, item): events and first and last arrival."""
     return events.groupBy("user_id", "item_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("ingested_at").alias("first_ingested"),

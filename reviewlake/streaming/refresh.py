@@ -8,33 +8,20 @@ restarted batch rewrites the same version and readers only see committed ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.functions.scoring import dot, sigmoid
+from reviewlake.streaming.interactions import committed_rows
 
 UPDATE_EPSILON = 1e-8
 
 
-def commit(spark: SparkSession, table: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(f"{table}/_commits/{batch_id}")
-
-
-def committed(spark: SparkSession, table: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(f"{table}/_commits/*").collect()
-    except Exception:
-        return []
-    return sorted(int(r["version"]) for r in rows)
-
-
 def latest_per_key(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
-    """Rows of the newest committed version holding each key (versions are
-    written under ``version=<batch id>``)."""
-    versions = committed(spark, table)
-    if not versions:
+    """Rows of the newest committed version holding each key."""
+    parts = committed_rows(spark, table)
+    if parts is None:
         raise FileNotFoundError(f"no committed version under {table}")
-    parts = spark.read.parquet(table).where(F.col("version").isin(versions))
     newest = parts.groupBy(*key).agg(F.max("version").alias("version"))
     return parts.join(newest, on=[*key, "version"])
 
@@ -72,8 +59,3 @@ def mf_gradients(events: DataFrame, users: DataFrame, items: DataFrame, global_b
         return vec.join(bias, on=key)
 
     return summed("user_id", "_q"), summed("item_id", "_p"), loss
-
-
-def rank_top(scored: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

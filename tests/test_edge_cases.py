@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.functions.text import clean_text, word_count
+from reviewlake.functions.votes import helpful_votes
 from reviewlake.operators import cleaning, features, profiling, text
 from reviewlake.sources.tables import REVIEWS_SCHEMA
 
@@ -76,3 +79,19 @@ def test_stratified_split_of_one_label(spark):
     df = spark.range(100).select(F.col("id").alias("review_id"), F.lit(1).alias("is_positive"))
     counts = {r["split"]: r["count"] for r in features.stratified_split(df).groupBy("split").count().collect()}
     assert counts == {"train": 70, "val": 10, "test": 20}
+
+
+def test_cleaning_takes_linear_time(spark):
+    """Made-up texts: one word of a million characters, and as many unclosed tags."""
+    rows = [(1, "a" * 1_000_000), (2, "<" * 1_000_000), (3, "x <b>y</b> < z a@b.c @ q@")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    start = time.perf_counter()
+    got = {r["id"]: r["clean"] for r in df.select("id", clean_text(F.col("text")).alias("clean")).collect()}
+    assert time.perf_counter() - start < 20
+    assert got == {1: "a" * 1_000_000, 2: "", 3: "x y z q"}
+
+
+def test_votes_need_a_whole_array(spark):
+    df = spark.createDataFrame([("[3,4] x",), ("[3, 4] ",), ("[3]",), ("oops",), (None,)], "helpful string")
+    yes, total = helpful_votes(F.col("helpful"))
+    assert [tuple(r) for r in df.select(yes, total).collect()] == [(0, 0), (3, 4), (3, 0), (0, 0), (0, 0)]

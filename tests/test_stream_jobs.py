@@ -54,6 +54,16 @@ def test_restart_equals_batch(spark, sf01, job, sql):
     assert_same(final, duck(sf01), sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_newest_files_first_lose_nothing(spark, sf001, job, sql):
+    feed_dir, staged = _split_feed(sf001, 4)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for path in reversed(staged):
+        _publish([path], feed_dir)
+        final = job(spark, sf001, out=out, source=feed_dir, max_files_per_trigger=1)
+    assert_same(final, duck(sf001), sql)
+
+
 def test_online_update_moves_touched_factors(spark, sf01):
     model = streams.online_model_update(spark, sf01)
     users = spark.read.parquet(f"{sf01}/user_factors.parquet")
