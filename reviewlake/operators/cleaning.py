@@ -82,14 +82,6 @@ def encode_ids(df: DataFrame, key: str, id_name: str, order: str = "review_id",
     return joined.drop("_key")
 
 
-def id_dictionary(df: DataFrame, key: str, id_name: str, order: str = "review_id",
-                  buckets: int | None = None) -> DataFrame:
-    """The ``(key, id)`` dictionary that ``encode_ids`` joins back."""
-    first = materialize(df.groupBy(key).agg(F.min(order).alias("_first")))
-    ranked = global_row_number(first, ["_first"], name="_rn", buckets=buckets)
-    return ranked.select(key, (F.col("_rn") - 1).alias(id_name))
-
-
 def surrogate_ids(clean: DataFrame, buckets: int | None = None) -> DataFrame:
     """Fallback ids: user = 0-based ordinal of the row by ``review_id``; item =
     ``floor(overall)*1000 + pmod(helpful_yes, 100)``.

@@ -7,7 +7,6 @@ predicted positive when ``score > threshold`` (strictly, 0.5 by default).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,10 +112,10 @@ def log_loss(preds: DataFrame, group: Sequence[str], floor: float = -100.0) -> D
 def ranked(preds: DataFrame, group: Sequence[str], key: str = "review_id") -> DataFrame:
     """Rows numbered per group by score descending, ties by ``key`` ascending,
     with the running count of positives."""
-    flagged = preds.withColumn("_desc", -F.col("score")).withColumn("_one", F.lit(1).cast("long")) \
+    columns = list(dict.fromkeys([*group, "label", "score", key]))
+    flagged = preds.select(*columns).withColumn("_desc", -F.col("score")).withColumn("_one", F.lit(1).cast("long")) \
         .withColumn("_pos", (F.col("label") == 1).cast("long"))
-    cum = running_totals(flagged, ["_desc", key], {"rank": "_one", "cum_pos": "_pos"}, partition_by=group,
-                         value_range=SCORE_ORDER_RANGE)
+    cum = running_totals(flagged, ["_desc", key], {"rank": "_one", "cum_pos": "_pos"}, partition_by=group, bounds="rows")
     return cum.drop("_desc", "_one", "_pos")
 
 
@@ -286,8 +285,3 @@ def approx_quartiles(preds: DataFrame, group: Sequence[str], accuracy: int = 10_
         F.percentile_approx("score", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return q.select(*group, "rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                     F.col("_q")[2].alias("q3"))
-
-
-def ideal_dcg(n: int, k: int) -> float:
-    """IDCG@k for n relevant items (binary gains)."""
-    return sum(1.0 / math.log2(r + 1) for r in range(1, min(n, k) + 1))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.session import materialize
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -92,20 +94,33 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
         .withColumn(rank_name, F.col(rank_name).cast("int"))
 
 
+def _row_ranges(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str], n_buckets: int) -> DataFrame:
+    """Cut the rows into ranges of all ordering columns, so that rows which tie on the
+    first one are split by the others. Stored once: the cuts come from a sample, and a
+    second run could place them elsewhere."""
+    ranges = df.repartitionByRange(n_buckets, *partition_by, *order_by)
+    return materialize(ranges.withColumn("_bucket", F.spark_partition_id()))
+
+
 def running_totals(df: DataFrame, order_by: Sequence[str], sums: dict[str, str],
                    partition_by: Sequence[str] = (), buckets: int | None = None,
-                   value_range: tuple[float, float] | None = None) -> DataFrame:
+                   value_range: tuple[float, float] | None = None, bounds: str = "range") -> DataFrame:
     """Add inclusive running sums ``{out: column}`` in ``order_by`` order (ascending,
     first column numeric) within each ``partition_by`` group.
 
     Same plan as ``global_row_number``: sums inside order-preserving buckets in
     parallel, plus each bucket's offset from a small broadcast table. Rows that
     tie on every ordering column should not occur (order by a unique key).
+    ``bounds="rows"`` cuts by all ordering columns, right where one leading value
+    may be that of very many rows.
     """
     order_by = list(order_by)
     partition_by = list(partition_by)
-    bucket = _bucket_expr(df, order_by[0], _bucket_count(df, buckets), "range", value_range)
-    with_bucket = df.withColumn("_bucket", bucket.cast("int"))
+    n_buckets = _bucket_count(df, buckets)
+    if bounds == "rows":
+        with_bucket = _row_ranges(df, order_by, partition_by, n_buckets)
+    else:
+        with_bucket = df.withColumn("_bucket", _bucket_expr(df, order_by[0], n_buckets, bounds, value_range).cast("int"))
     within = Window.partitionBy(*partition_by, "_bucket").orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, 0)
     local = with_bucket

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SETTING = "reviewlake.scan.partitions"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least the cluster's parallelism when it has fewer
-    input partitions (a small table stored as one row group scans in one task).
 
-    Large inputs already scan in many splits and pass through untouched, so at
-    scale this adds no shuffle.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal ``df`` over ``partitions`` tasks, or as many as the session's
+    ``reviewlake.scan.partitions`` says. Without either it stays as it is.
+
+    For small tables stored as one row group, which a single task would scan; tables
+    of many files need no such shuffle.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = partitions or int(df.sparkSession.conf.get(SETTING, "0"))
+    return df.repartition(partitions) if partitions else df

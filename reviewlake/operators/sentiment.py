@@ -37,8 +37,6 @@ VALENCE_ALPHA = 15.0
 VALENCE_THRESHOLD = 0.05
 BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 
-MAX_LEXICON_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -72,10 +70,9 @@ class Lexicon:
 
 
 def load_lexicon(lexicon: DataFrame) -> Lexicon:
-    """Read the lexicon table (bounded; refused above a million rows)."""
-    rows = lexicon.limit(MAX_LEXICON_ROWS + 1).collect()
-    if len(rows) > MAX_LEXICON_ROWS:
-        raise ValueError("sentiment lexicon is too large to inline")
+    """Read the lexicon table. It lists the words of a language, so it does not grow with
+    the reviews."""
+    rows = lexicon.collect()
     words = [r for r in rows if r["kind"] == "word"]
     return Lexicon(
         polarity={r["word"]: r["polarity"] for r in words if r["polarity"] is not None},

@@ -153,6 +153,26 @@ def compare_methods(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
             .select("user_id", F.col("rank").cast("int"), "ml_item", "content_item", "hybrid_item"))
 
 
+def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per method, the share of the catalog that is in at least one user's top n: how much
+    of the assortment each method ever shows."""
+    ctx = context(spark, data_dir)
+    ml, content = materialize(_ml_lists(ctx, LIST_DEPTH)), materialize(_content_lists(spark, data_dir, ctx, LIST_DEPTH))
+    lists = {"ml": ml, "nlp": content, "hybrid": rec.hybrid_top_k(ml, content, n)}
+    shown = None
+    for method, rows in lists.items():
+        own = rows.where(F.col("rank") <= n).select(F.lit(method).alias("method"), "item_id")
+        shown = own if shown is None else shown.unionByName(own)
+    counts = (shown.distinct().join(ctx.catalog.select("item_id"), on="item_id", how="left_semi")
+              .groupBy("method").agg(F.count(F.lit(1)).alias("recommended_items")))
+    methods = spark.createDataFrame([(m,) for m in lists], "method string")
+    size = F.lit(ctx.catalog_size).cast("bigint")
+    recommended = F.coalesce("recommended_items", F.lit(0)).cast("bigint")
+    return methods.join(counts, on="method", how="left").select(
+        "method", size.alias("catalog_items"), recommended.alias("recommended_items"),
+        F.when(size > 0, recommended / size).otherwise(F.lit(0.0)).alias("coverage"))
+
+
 def recommend_fallback(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
     """Pseudo-random distinct items with pseudo-random scores for requested users
     the model does not know."""

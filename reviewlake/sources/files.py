@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+# What the CSV reader puts in for a field without quotes and text, to tell it from a quoted ''.
+NO_VALUE = "\0no value\0"
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     writer = df.write.mode(mode)
     if partition_by:
@@ -24,8 +28,9 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def read_reviews_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A headed CSV of reviews: quoted fields may hold commas, doubled quotes and
-    line breaks, so the file is read as multi-line records."""
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').csv(path))
+def read_text_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Headed CSV with free text: quoted fields may hold commas, doubled quotes, line
+    breaks and padding; an empty field is null and a quoted empty one is ''. Records may
+    run over lines, so each file is read by one task: deliver large feeds as many files."""
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+            .option("nullValue", NO_VALUE).option("mode", "FAILFAST").csv(path))

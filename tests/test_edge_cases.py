@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.text import clean_text, word_count
 from reviewlake.functions.votes import helpful_votes
 from reviewlake.operators import cleaning, features, profiling, text
+from reviewlake.plans.reviews import import_reviews
 from reviewlake.sources.tables import REVIEWS_SCHEMA
 
 
@@ -95,3 +96,14 @@ def test_votes_need_a_whole_array(spark):
     df = spark.createDataFrame([("[3,4] x",), ("[3, 4] ",), ("[3]",), ("oops",), (None,)], "helpful string")
     yes, total = helpful_votes(F.col("helpful"))
     assert [tuple(r) for r in df.select(yes, total).collect()] == [(0, 0), (3, 4), (3, 0), (0, 0), (0, 0)]
+
+
+def test_import_of_a_csv_feed(spark, tmp_path):
+    """A feed made up for the test, with line breaks, quotes, padding and an empty summary."""
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    head = "review_id,reviewerID,asin,overall,reviewText,summary,helpful,day_diff,unixReviewTime\n"
+    (feed / "1.csv").write_bytes((head + '7,A1,B1,5.0," said ""so"",\r\nthen\rleft\n",,"[1, 2]",3.5,1\n9,A1,B1,0.0,low,x,,,\n').encode())
+    (feed / "2.csv").write_bytes((head + '5,A1,B1,5.0," said ""so"",\r\nthen\rleft\n",,"[1, 2]",3.5,1\n8,,B2,4.0,null,"",,,\n10,A,B,4.0,"",x,,,\n').encode())
+    got = {r["review_id"]: (r["reviewerID"], r["reviewText"], r["summary"]) for r in import_reviews(spark, str(feed), str(tmp_path / "out")).collect()}
+    assert got == {5: ("A1", ' said "so",\r\nthen\rleft\n', None), 8: (None, "null", "")}

@@ -6,8 +6,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from reviewlake.operators.ordering import global_row_number, running_totals
+from reviewlake.operators.ordering import _row_ranges, global_row_number, running_totals
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,15 @@ def test_global_row_number(spark, rows, buckets, bounds):
             assert result[i] == pos
 
 
+def test_one_value_for_all_rows_uses_several_buckets(spark):
+    df = spark.range(0, 4000, 1, 4).select("id", F.lit(0.8).alias("v"), F.lit(1).alias("w"))
+    cut = _row_ranges(df, ["v", "id"], [], 8)
+    sizes = [r["count"] for r in cut.groupBy("_bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
+    got = running_totals(df, ["v", "id"], {"cum": "w"}, buckets=8, bounds="rows")
+    assert got.where("cum <> id + 1").count() == 0
+
+
 @pytest.mark.parametrize("buckets", [1, 5])
 def test_running_totals(spark, rows, buckets):
     df = spark.createDataFrame(rows, "id long, v double, g int, w int").repartition(5)

@@ -1,4 +1,4 @@
-"""Results do not depend on partitioning; spreading adds no shuffle to wide inputs."""
+"""Results do not depend on partitioning; spreading happens on request only."""
 
 from __future__ import annotations
 
@@ -23,8 +23,7 @@ def test_same_rows_for_any_shuffle_partitions(spark, sf01, job):
     assert key == sorted(map(tuple, b))
 
 
-def test_spread_leaves_wide_inputs_alone(spark):
-    wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
+def test_spread_only_on_request(spark):
     narrow = spark.range(0, 1000, 1, 1)
-    assert spread(narrow).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert spread(narrow) is narrow
+    assert spread(narrow, 6).rdd.getNumPartitions() == 6

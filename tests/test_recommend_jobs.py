@@ -64,3 +64,12 @@ def test_served_requests(spark, sf01):
     ml = recommend.recommend_ml(spark, sf01, n=50)
     warm_ml = served.where((F.col("method") == "ml") & F.col("rank").isNotNull() & ~F.col("cold_start"))
     assert warm_ml.join(ml, ["user_id", "rank", "item_id"], "left_anti").count() == 0
+
+
+def test_coverage_counts_distinct_listed_items(spark, sf001):
+    got = {r["method"]: r for r in recommend.recommendation_coverage(spark, sf001).collect()}
+    assert set(got) == {"ml", "nlp", "hybrid"}
+    catalog = recommend.context(spark, sf001).catalog
+    listed = recommend.recommend_ml(spark, sf001).select("item_id").distinct().join(catalog, "item_id", "left_semi").count()
+    assert got["ml"]["recommended_items"] == listed
+    assert all(r["catalog_items"] == catalog.count() and 0 <= r["coverage"] <= 1 for r in got.values())
