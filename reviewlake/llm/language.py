@@ -172,12 +172,13 @@ def train(samples: dict[str, list[str]], held: dict[str, list[str]]) -> Model:
     return model._replace(usual=(mean, spread), limit=3 * max(float(((losses - mean) * root / spread).max()), 3.0))
 
 
-def fit(docs: DataFrame, per_language: int = 400, longest: int = 20_000) -> Model:
+def fit(docs: DataFrame, per_language: int = 400, longest: int = 20_000) -> Model | None:
     """Fit on labelled rows: per language, ``per_language`` texts of at most ``longest`` characters.
 
     The bounds hold what reaches the driver to that many texts per language; the choice
     is by a hash of ``doc_id``. One text in five is kept for calibration. Needs ``doc_id``,
-    ``text`` and ``lang``; rows where any is null teach nothing.
+    ``text`` and ``lang``; rows where any is null teach nothing. Without any labelled text
+    with letters there is no model, and every text is undetermined.
     """
     usable = docs.filter("lang is not null and doc_id is not null").filter(F.length("text").between(1, longest))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -189,7 +190,7 @@ def fit(docs: DataFrame, per_language: int = 400, longest: int = 20_000) -> Mode
     for lang, turn_, text in sorted(rows):
         (held if turn_ % 5 == 0 else samples).setdefault(lang, []).append(text)
     if not any(c.isalpha() for texts in samples.values() for t in texts for c in t):
-        raise ValueError("no labelled text with letters to learn from")
+        return None
     return train({k: v for k, v in samples.items() if any(c.isalpha() for t in v for c in t)}, held)
 
 
@@ -214,7 +215,7 @@ def score_block(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np
     return best, score, (-top - loss) * np.sqrt(np.minimum(size, EVIDENCE)) / spread <= model.limit, some
 
 
-def guess(model: Model, text: Column) -> Column:
+def guess(model: Model | None, text: Column) -> Column:
     """Struct (lang, score, accepted) for a column of texts.
 
     The language is the one with the lowest loss per character, with a score from 0 to 1.
@@ -222,6 +223,9 @@ def guess(model: Model, text: Column) -> Column:
     not accepted are texts that fit none of the languages. Ties go to the language that
     sorts first.
     """
+    if model is None:
+        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array(model.languages, object)
         for texts in batches:
@@ -236,7 +240,7 @@ def guess(model: Model, text: Column) -> Column:
     return F.arrow_udf(run, "lang string, score double, accepted boolean")(text)
 
 
-def keep_known_languages(docs: DataFrame, model: Model) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     """Documents whose language is identified, with ``lang`` set to it; rejected ones go."""
     seen = docs.withColumn("guess__", guess(model, F.col("text"))).filter("guess__.accepted")
     return seen.select(*[F.col("guess__.lang").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
