@@ -60,6 +60,18 @@ def clean_reviews(raw: DataFrame, impute: bool = True) -> DataFrame:
     return valid_reviews(deduped)
 
 
+def clean_ratings(raw: DataFrame, key: str = "review_id") -> DataFrame:
+    """The rows of ``clean_reviews`` without text and summary, ``day_diff`` as delivered.
+
+    Copies agree on whether they are valid, so invalid rows go first, and texts are
+    compared by their SHA-256: no text is shuffled.
+    """
+    texts = ["reviewText", "summary"]
+    kept = [c for c in raw.columns if c not in (key, *texts)]
+    digests = [F.sha2(F.col(t).cast("binary"), 256).alias(f"_{t}") for t in texts]
+    return valid_reviews(raw).groupBy(*kept, *digests).agg(F.min(key).alias(key)).select(key, *kept)
+
+
 def with_votes(df: DataFrame, column: str = "helpful") -> DataFrame:
     """Add ``helpful_yes`` and ``total_vote`` parsed from ``[yes, total]`` text."""
     yes, total = helpful_votes(F.col(column))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,6 +48,7 @@ class TopKSpec:
     min_score: float | None = None  # keep only scores strictly above this (with k=None)
     upper_only: bool = False        # with exclude_self: keep only candidate key > query key
     dtype: str = "float64"          # "float32" trades exactness (about 1e-7) for speed
+    pair_score: Callable | None = None  # scores query x candidate vectors instead of their dot products
 
 
 def _stack(col: pd.Series, dim: int, dtype) -> np.ndarray:
@@ -74,7 +76,7 @@ def _tile_fn(spec: TopKSpec, dim: int, has_qbias: bool, has_cbias: bool, has_exc
 
     def _chunk(qpdf, c, cbias, ckeys, index) -> pd.DataFrame:
         q = _stack(qpdf["_qvec"], dim, dtype)
-        s = (q @ c.T).astype(np.float64)
+        s = spec.pair_score(q, c) if spec.pair_score else (q @ c.T).astype(np.float64)
         if has_qbias:
             s += qpdf["_qbias"].to_numpy(dtype=np.float64)[:, None]
         if cbias is not None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.hashing import seeded_hash
 from reviewlake.operators import evaluation as ev
 from reviewlake.operators import recommend as rec
-from reviewlake.operators.cleaning import clean_reviews
+from reviewlake.operators.cleaning import clean_ratings
 from reviewlake.operators.ordering import top_k
 from reviewlake.operators.profiling import product_ratings
 from reviewlake.plans.similarity import content_neighbours
@@ -49,7 +49,7 @@ class ModelContext:
 
 
 def context(spark: SparkSession, data_dir: str) -> ModelContext:
-    clean = materialize(clean_reviews(tables.reviews(spark, data_dir), impute=False)
+    clean = materialize(clean_ratings(tables.reviews(spark, data_dir))
                         .select("review_id", "reviewerID", "asin", "overall"))
     users = tables.user_factors(spark, data_dir)
     items = tables.item_factors(spark, data_dir)
@@ -224,8 +224,7 @@ def serve_recommendation_requests(spark: SparkSession, data_dir: str, seed: int
 
 
 def _mf_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_reviews(tables.reviews(spark, data_dir), impute=False).select("review_id", "reviewerID", "asin",
-                                                                                "overall")
+    clean = clean_ratings(tables.reviews(spark, data_dir)).select("review_id", "reviewerID", "asin", "overall")
     users = tables.user_factors(spark, data_dir)
     items = tables.item_factors(spark, data_dir)
     pairs = (clean.join(users.select("reviewerID", "user_id"), on="reviewerID")
