@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,3 +127,29 @@ def fallback_lists(user_ids: DataFrame, items: DataFrame, n: int, catalog_size:
     scored = picked.withColumn("score", seeded_uniform(f"{seed}:score", F.col("user_id"), F.col("item_id")))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).select("user_id", "rank", "item_id", "score")
+
+
+def draw_unseen(users: DataFrame, size: int, cap: int, seed: int) -> DataFrame:
+    """(user_id, place): up to ``cap`` of the places 0..size-1 per user, without those in the
+    user's array ``exclude``. The places come in a random order of which only as much is
+    drawn as is needed, so the draw is uniform and never lists a user's whole catalog."""
+    def draw(batches):
+        for batch in batches:
+            drawn = [np.zeros(0, np.int64)]
+            for user, seen in zip(batch["user_id"], batch["exclude"], strict=True):
+                rng = np.random.default_rng([seed, user % 2**63])
+                places = rng.choice(size, min(size, cap + len(seen)), replace=False)
+                drawn.append(places[~np.isin(places, seen)][:cap])
+            yield pd.DataFrame({"user_id": np.repeat(batch["user_id"].to_numpy(), [len(d) for d in drawn[1:]]),
+                                "place": np.concatenate(drawn)})
+
+    return users.select("user_id", "exclude").mapInPandas(draw, "user_id long, place long")
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per user and product of (source, rating_id, user_id, reviewerID, item_id, asin,
+    rating, rated_at): the newest rating, logged ones before reviews, and their number."""
+    pair = ["user_id", "reviewerID", "item_id", "asin"]
+    newest = F.max_by(F.struct("rating", "source"), F.struct(F.col("source") == "interaction", "rated_at", "rating_id"))
+    return (ratings.groupBy(*pair).agg(newest.alias("newest"), F.count(F.lit(1)).alias("ratings"))
+            .select(*pair, "newest.*", "ratings", (F.col("newest.rating") >= 4).cast("int").alias("is_positive")))

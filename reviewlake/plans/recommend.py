@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.functions.hashing import seeded_hash
 from reviewlake.operators import evaluation as ev
 from reviewlake.operators import recommend as rec
 from reviewlake.operators.cleaning import clean_ratings
-from reviewlake.operators.ordering import top_k
+from reviewlake.operators.ordering import global_row_number
 from reviewlake.operators.profiling import product_ratings
 from reviewlake.plans.similarity import content_neighbours
 from reviewlake.session import materialize, output_dir
@@ -90,9 +89,14 @@ def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_candidates(spark: SparkSession, data_dir: str, cap: int = 500, seed: int = 42) -> DataFrame:
     """At most ``cap`` unseen candidates per user, a seeded uniform draw without
-    replacement (the first ``cap`` in a seeded per-user order)."""
-    cands = unseen_candidates(spark, data_dir).withColumn("_h", seeded_hash(seed, F.col("user_id"), F.col("item_id")))
-    return top_k(cands, ["user_id"], [F.col("_h").asc(), F.col("item_id").asc()], cap).select("user_id", "item_id")
+    replacement of places in the catalog."""
+    ctx = context(spark, data_dir)
+    numbered = global_row_number(ctx.catalog.select("item_id"), ["item_id"], name="number")
+    places = materialize(numbered.select("item_id", (F.col("number") - 1).alias("place")))
+    seen = (rec.reviewed_items(ctx.users, ctx.catalog, ctx.clean).join(places, on="item_id")
+            .select("user_id", F.col("place").alias("item_id")))
+    users = rec.users_with_exclusions(ctx.users.select("user_id"), seen, ctx.catalog_size)
+    return rec.draw_unseen(users, ctx.catalog_size, cap, seed).join(places, on="place").select("user_id", "item_id")
 
 
 def _content_lists(spark: SparkSession, data_dir: str, ctx: ModelContext, k: int) -> DataFrame:
@@ -198,10 +202,10 @@ def serve_recommendation_requests(spark: SparkSession, data_dir: str, seed: int
          .join(known, on="user_id", how="left")
          .withColumn("cold_start", F.col("_known").isNull()).drop("_known"))
     wanted = r.where(F.col("reason").isNull()).select("user_id").distinct()
-    warm_users = ctx.users_to_score().join(wanted, on="user_id", how="left_semi")
-    ml = materialize(_ml_lists(ctx, MAX_REQUESTED, warm_users))
-    content = materialize(_content_lists(spark, data_dir, ctx, MAX_REQUESTED)
-                          .join(wanted, on="user_id", how="left_semi"))
+    # Only requested users are prepared and scored.
+    asked = replace(ctx, users=materialize(ctx.users.join(wanted, on="user_id", how="left_semi")))
+    ml = materialize(_ml_lists(asked, MAX_REQUESTED))
+    content = materialize(_content_lists(spark, data_dir, asked, MAX_REQUESTED))
     hybrid = rec.hybrid_top_k(ml.where(F.col("rank") <= LIST_DEPTH), content.where(F.col("rank") <= LIST_DEPTH),
                               MAX_REQUESTED)
     lists = (ml.withColumn("method", F.lit("ml"))
@@ -251,3 +255,48 @@ def evaluate_recommender(spark: SparkSession, data_dir: str, out: str | None = N
     row = counts.join(metrics, on="_m").select("n", *ev.HEADLINE_METRICS)
     write_csv(row, f"{out}/metrics")
     return read_csv(spark, f"{out}/metrics", row.schema)
+
+
+def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per method, how many answered requests of known users were taken up: the user later
+    interacted with a product of the list. ``mean_rank`` is the mean best rank of those."""
+    served = materialize(serve_recommendation_requests(spark, data_dir).where("rank is not null and not cold_start")
+                         .select("request_id", "user_id", "method", "rank", "item_id"))
+    asked = tables.requests(spark, data_dir).select("request_id", "requested_at")
+    # Any event after the request counts, so the last one of each pair decides.
+    last = (tables.interactions(spark, data_dir).groupBy("user_id", "item_id")
+            .agg(F.max("ingested_at").alias("last_event")))
+    taken = (served.join(asked, on="request_id").join(last, on=["user_id", "item_id"])
+             .where(F.col("last_event") > F.col("requested_at"))
+             .groupBy("request_id").agg(F.min("rank").alias("best_rank")))
+    requests = F.count(F.lit(1))
+    return (served.select("request_id", "method").distinct().join(taken, on="request_id", how="left")
+            .groupBy("method").agg(requests.alias("requests"), F.count("best_rank").alias("taken_up"),
+                                   (F.count("best_rank") / requests).alias("uptake_rate"), F.avg("best_rank").alias("mean_rank")))
+
+
+def merge_ratings(history: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The history with the ratings that it lacks; merging the same ones again changes nothing."""
+    return history.unionByName(ratings).dropDuplicates(["source", "rating_id"])
+
+
+def logged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rate events of the interaction feed as ratings, linked to reviewer and product keys."""
+    log = tables.interactions(spark, data_dir).where((F.col("interaction_type") == "rate") & F.col("rating").between(1, 5))
+    return (log.join(tables.user_factors(spark, data_dir).select("user_id", "reviewerID"), on="user_id", how="left")
+            .join(tables.item_factors(spark, data_dir).select("item_id", "asin"), on="item_id", how="left")
+            .select(F.lit("interaction").alias("source"), F.col("event_id").alias("rating_id"), "user_id", "reviewerID",
+                    "item_id", "asin", "rating", F.col("ingested_at").alias("rated_at")))
+
+
+def merge_logged_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Merge ratings of the interaction feed into the review history, store the merged
+    ratings, and return each user's latest rating of every product for the next training."""
+    out = out or output_dir(spark, "merge_logged_ratings")
+    clean = clean_ratings(tables.reviews(spark, data_dir)).where("reviewerID is not null and asin is not null")
+    history = (clean.join(tables.user_factors(spark, data_dir).select("user_id", "reviewerID"), on="reviewerID", how="left")
+               .join(tables.item_factors(spark, data_dir).select("item_id", "asin"), on="asin", how="left")
+               .select(F.lit("review").alias("source"), F.col("review_id").alias("rating_id"), "user_id", "reviewerID",
+                       "item_id", "asin", F.col("overall").alias("rating"), F.lit(None).cast("timestamp").alias("rated_at")))
+    write_parquet(merge_ratings(history, logged_ratings(spark, data_dir)), f"{out}/ratings")
+    return rec.latest_ratings(spark.read.parquet(f"{out}/ratings"))

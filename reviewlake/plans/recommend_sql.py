@@ -127,3 +127,21 @@ SELECT m.n::BIGINT AS n, CASE WHEN m.n > 0 THEN (m.tp + m.tn) / m.n ELSE 0 END A
        CASE WHEN m.npos > 0 THEN rk.ap / m.npos ELSE 0 END AS map
 FROM m, auc, rk
 """
+
+MERGED_RATINGS = "WITH " + _body(CLEAN_REVIEWS) + """
+, rated AS (
+  SELECT u.user_id, r.reviewerID, i.item_id, r.asin, r.overall AS rating, 'review' AS source, NULL::TIMESTAMPTZ AS rated_at, r.review_id AS rating_id
+  FROM clean r LEFT JOIN user_factors u ON u.reviewerID = r.reviewerID LEFT JOIN item_factors i ON i.asin = r.asin
+  WHERE r.reviewerID IS NOT NULL AND r.asin IS NOT NULL
+  UNION ALL
+  SELECT e.user_id, u.reviewerID, e.item_id, i.asin, e.rating, 'interaction', e.ingested_at, e.event_id
+  FROM (SELECT DISTINCT event_id, user_id, item_id, rating, ingested_at FROM interaction_log
+        WHERE interaction_type = 'rate' AND rating BETWEEN 1 AND 5) e
+  LEFT JOIN user_factors u ON u.user_id = e.user_id LEFT JOIN item_factors i ON i.item_id = e.item_id
+), ranked AS (
+  SELECT *, count(*) OVER pair AS ratings,
+         row_number() OVER (PARTITION BY user_id, reviewerID, item_id, asin ORDER BY rated_at DESC NULLS LAST, rating_id DESC) AS n
+  FROM rated WINDOW pair AS (PARTITION BY user_id, reviewerID, item_id, asin)
+)
+SELECT user_id, reviewerID, item_id, asin, rating, source, ratings, (rating >= 4)::INT AS is_positive FROM ranked WHERE n = 1
+"""

@@ -18,6 +18,7 @@ CASES = [
     (recommend.recommend_content, recommend_sql.RECOMMEND_CONTENT),
     (recommend.hybrid_recommendations, recommend_sql.HYBRID_RECOMMENDATIONS),
     (recommend.compare_methods, recommend_sql.COMPARE_METHODS),
+    (recommend.merge_logged_ratings, recommend_sql.MERGED_RATINGS),
 ]
 
 
@@ -64,6 +65,10 @@ def test_served_requests(spark, sf01):
     ml = recommend.recommend_ml(spark, sf01, n=50)
     warm_ml = served.where((F.col("method") == "ml") & F.col("rank").isNotNull() & ~F.col("cold_start"))
     assert warm_ml.join(ml, ["user_id", "rank", "item_id"], "left_anti").count() == 0
+    for method, lists in (("nlp", recommend.recommend_content), ("hybrid", recommend.hybrid_recommendations)):
+        answers = served.where((F.col("method") == method) & (F.col("rank") <= 10) & ~F.col("cold_start"))
+        assert answers.count() > 0
+        assert answers.join(lists(spark, sf01), ["user_id", "rank", "item_id"], "left_anti").count() == 0
 
 
 def test_coverage_counts_distinct_listed_items(spark, sf001):
@@ -73,3 +78,27 @@ def test_coverage_counts_distinct_listed_items(spark, sf001):
     listed = recommend.recommend_ml(spark, sf001).select("item_id").distinct().join(catalog, "item_id", "left_semi").count()
     assert got["ml"]["recommended_items"] == listed
     assert all(r["catalog_items"] == catalog.count() and 0 <= r["coverage"] <= 1 for r in got.values())
+
+
+def test_merging_the_same_ratings_again_changes_nothing(spark, sf001, tmp_path):
+    recommend.merge_logged_ratings(spark, sf001, out=str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/ratings")
+    again = recommend.merge_ratings(stored, recommend.logged_ratings(spark, sf001))
+    assert sorted(map(str, again.collect())) == sorted(map(str, stored.select(again.columns).collect()))
+
+
+def test_uptake_counts_later_events_on_listed_items(spark, sf01):
+    got = {r["method"]: r for r in recommend.recommendation_uptake(spark, sf01).collect()}
+    served = recommend.serve_recommendation_requests(spark, sf01).where("rank is not null and not cold_start").toPandas()
+    asked = spark.read.parquet(f"{sf01}/rec_requests.parquet").select("request_id", "requested_at").toPandas()
+    events = spark.read.parquet(f"{sf01}/interaction_log.parquet").select("user_id", "item_id", "ingested_at").toPandas()
+    pairs = served.merge(asked, on="request_id")
+    hits = pairs.merge(events, on=["user_id", "item_id"])
+    best = hits[hits["ingested_at"] > hits["requested_at"]].groupby(["method", "request_id"])["rank"].min()
+    requests = served.groupby("method")["request_id"].nunique()
+    assert set(got) == set(requests.index)
+    for method, n in requests.items():
+        ranks = best[best.index.get_level_values("method") == method]
+        assert (got[method]["requests"], got[method]["taken_up"]) == (n, len(ranks))
+        assert got[method]["uptake_rate"] == pytest.approx(len(ranks) / n)
+        assert got[method]["mean_rank"] == (pytest.approx(ranks.mean()) if len(ranks) else None)
