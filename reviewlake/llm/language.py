@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.llm.naming import unused
 from reviewlake.llm.words import text_blocks
 
 ORDER = 4
@@ -242,5 +243,6 @@ def guess(model: Model | None, text: Column) -> Column:
 
 def keep_known_languages(docs: DataFrame, model: Model | None) -> DataFrame:
     """Documents whose language is identified, with ``lang`` set to it; rejected ones go."""
-    seen = docs.withColumn("guess__", guess(model, F.col("text"))).filter("guess__.accepted")
-    return seen.select(*[F.col("guess__.lang").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
+    own = unused(docs, "guess")
+    seen = docs.withColumn(own, guess(model, F.col("text"))).filter(F.col(own)["accepted"])
+    return seen.select(*[F.col(own)["lang"].alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns])

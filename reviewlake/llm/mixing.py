@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlake.llm.naming import unused
 from reviewlake.session import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -81,24 +82,26 @@ def tokens_of(text: Column) -> Column:
     return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("long")
 
 
-def with_probabilities(docs: DataFrame, plan: DataFrame, topic: Column, seed: int = 7) -> DataFrame:
-    """The documents with a struct ``mix__`` (topic, weight, probability, sampled).
+def with_probabilities(docs: DataFrame, plan: DataFrame, topic: Column, seed: int = 7, name: str = "mix__") -> DataFrame:
+    """The documents with a struct called ``name`` (topic, weight, probability, sampled).
 
     The draw depends on ``doc_id`` and the seed alone, so it does not change when a task
     runs again. Null sources and languages are values of their own.
     """
-    cells = plan.select(*[F.col(d).alias(f"{d}__") for d in DIMENSIONS], "weight", "probability")
+    own = {d: unused(docs, f"{d}__") for d in DIMENSIONS}
+    cells = plan.select(*[F.col(d).alias(own[d]) for d in DIMENSIONS], "weight", "probability")
     if cells.count() <= SMALL_TABLE:
         cells = F.broadcast(cells)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(2**53))
-    on = F.col("source").eqNullSafe(F.col("source__")) & F.col("lang").eqNullSafe(F.col("lang__")) & topic.eqNullSafe(F.col("topic__"))
-    mix = F.struct(F.col("topic__").alias("topic"), cells["weight"].alias("weight"), cells["probability"].alias("probability"),
+    on = F.col("source").eqNullSafe(F.col(own["source"])) & F.col("lang").eqNullSafe(F.col(own["lang"])) & topic.eqNullSafe(F.col(own["topic"]))
+    mix = F.struct(F.col(own["topic"]).alias("topic"), cells["weight"].alias("weight"), cells["probability"].alias("probability"),
                    (draw < cells["probability"]).alias("sampled"))
-    return docs.join(cells, on).select(*[docs[f"`{c}`"] for c in docs.columns], mix.alias("mix__"))
+    return docs.join(cells, on).select(*[docs[f"`{c}`"] for c in docs.columns], mix.alias(name))
 
 
 def sample_to_targets(docs: DataFrame, exponent: float = 0.7, share: float = 0.7) -> DataFrame:
     """The sampled documents, all columns kept. Needs doc_id, text, source and lang."""
     topic = form_topic(F.col("text"))
     plan = sampling_plan(docs, topic, exponent, share)
-    return with_probabilities(docs, plan, topic).filter("mix__.sampled").drop("mix__")
+    own = unused(docs, "mix")
+    return with_probabilities(docs, plan, topic, name=own).filter(F.col(own)["sampled"]).drop(own)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.llm.naming import unused
 from reviewlake.llm.spans import many, matches
 from reviewlake.session import materialize
 
@@ -28,6 +29,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A word, up to three signs and blanks, and a token with a digit in it: what a pattern is made of.
 CONTEXT = r"[A-Za-z](?<![A-Za-z][A-Za-z])[A-Za-z]{1,23}+[:=#]?\x20(?=[A-Za-z+()./@_-]{0,62}[0-9])[A-Za-z0-9+(][A-Za-z0-9+()./@_-]{4,63}(?![^\s,;])"
 
+_SPANS = "array<struct<rank:int,start:int,end:int,kind:string,value:string>>"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -93,26 +95,27 @@ def trusted_patterns(links: DataFrame, rounds: int = 3, confidence: float = 0.8,
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
-    """Personal data of every document: (doc_id, base, spans).
+    """Personal data of every document: (doc_id, text_hash, base, spans).
 
-    Both are arrays of (rank, start, end, kind, value) ordered by kind and start: ``base``
-    has what the fixed patterns find, ``spans`` also what trusted contexts introduce.
-    Positions count code points. Needs ``doc_id`` (unique; rows where it is null are left
-    out) and ``text``; null and empty texts have no spans.
+    ``base`` and ``spans`` are arrays of (rank, start, end, kind, value) ordered by kind and
+    start: ``base`` has what the fixed patterns find, ``spans`` also what trusted contexts
+    introduce. Positions count code points. Needs ``doc_id`` and ``text``; null and empty
+    texts have no spans. Documents without an id and repeated rows are searched like any
+    other; the id and the hash of the text together tell what spans belong to.
     """
     text = F.col("text")
-    found = materialize(docs.filter("doc_id is not null").select(
-        "doc_id", *[_typed(k, base_spans(text, k)).alias(k) for k in KINDS], _candidates(text).alias("candidates"))
-        .select("doc_id", F.concat(*KINDS).alias("base"), "candidates"))
-    seen = (found.select("doc_id", "base", F.explode("candidates").alias("c"))
+    found = materialize(docs.select(
+        "doc_id", F.xxhash64(text).alias("text_hash"), *[_typed(k, base_spans(text, k)).alias(k) for k in KINDS], _candidates(text).alias("candidates"))
+        .select("doc_id", "text_hash", F.coalesce(F.concat(*KINDS), F.expr(f"cast(array() as {_SPANS})")).alias("base"), "candidates"))
+    seen = (found.select("doc_id", "text_hash", "base", F.explode("candidates").alias("c"))
             .withColumn("overlap", F.filter("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))))
-            .select("doc_id", "c.*", F.get("overlap", F.lit(0))["kind"].alias("seed")))
+            .select("doc_id", "text_hash", "c.*", F.get("overlap", F.lit(0))["kind"].alias("seed")))
     trusted = trusted_patterns(seen.select("pattern", "value", "seed")).select(F.col("pattern").alias("name"), "kind")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     more = (seen.filter("seed is null").join(trusted, F.col("pattern") == F.col("name"))
-            .groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_list(F.struct(rank.alias("rank"), "start", "end", "kind", "value")).alias("more")))
-    return (found.join(more, F.col("doc_id") == F.col("in_doc"), "left")
-            .select("doc_id", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more"))).alias("spans")))
+            .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(F.collect_set(F.struct(rank.alias("rank"), "start", "end", "kind", "value")).alias("more")))
+    return (found.join(more, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text")), "left")
+            .select("doc_id", "text_hash", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more"))).alias("spans")))
 
 
 def _redacted(text: Column, spans: Column) -> Column:
@@ -141,11 +144,13 @@ def _redacted(text: Column, spans: Column) -> Column:
 def redact(docs: DataFrame) -> DataFrame:
     """Documents with personal data replaced by its kind, such as ``[EMAIL]``.
 
-    Keeps the columns; ``n_chars``, if there, follows the new text.
+    Keeps all rows and columns; ``n_chars``, if there, follows the new text.
     """
-    spans = personal_spans(docs).filter(F.size("spans") > 0).select(F.col("doc_id").alias("in_doc"), F.col("spans").alias("spans__"))
-    found = docs.join(spans, F.col("doc_id") == F.col("in_doc"), "left")
-    text = F.when(F.col("spans__").isNull(), F.col("text")).otherwise(_redacted(F.col("text"), F.col("spans__")))
+    in_doc, in_text, own = (unused(docs, name) for name in ("in_doc", "in_text", "personal"))
+    spans = (personal_spans(docs).filter(F.size("spans") > 0).groupBy(F.col("doc_id").alias(in_doc), F.col("text_hash").alias(in_text))
+             .agg(F.first("spans").alias(own)))  # repeated rows have the same ones
+    found = docs.join(spans, F.col("doc_id").eqNullSafe(F.col(in_doc)) & (F.xxhash64("text") == F.col(in_text)), "left")
+    text = F.when(F.col(own).isNull(), F.col("text")).otherwise(_redacted(F.col("text"), F.col(own)))
     new = found.withColumn("text", text)
-    changed = {"n_chars": F.when(F.col("spans__").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))} if "n_chars" in docs.columns else {}
+    changed = {"n_chars": F.when(F.col(own).isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))} if "n_chars" in docs.columns else {}
     return new.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])

@@ -156,9 +156,10 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     n_words, n_removed and ``kept_text``, the remaining words joined by one space. All
     windows are judged on the input. A null text has no words and an empty kept_text;
     of equal texts of ``window`` words or more, only the one with the smallest id keeps
-    anything; repeats within one document stay.
+    anything; repeats within one document stay. Documents without an id have no place in
+    the order of ids: they stay whole and take nothing from others.
     """
-    spans = (repeated_windows(docs, window).groupBy("doc_id")
+    spans = (repeated_windows(docs.filter("doc_id is not null"), window).groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "n")).alias("spans")))
     joined = docs.select("doc_id", "text").join(spans.withColumnRenamed("doc_id", "repeated_id"),
                                                 F.col("doc_id") == F.col("repeated_id"), "left")
@@ -172,8 +173,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 totals.append(len(words))
                 if starts.is_valid:
                     low = starts.values.to_numpy()
-                    edges = np.bincount(low, minlength=len(words) + 1)
-                    edges -= np.bincount(low + ns.values.to_numpy() + window - 1, minlength=len(words) + 1)
+                    high = low + ns.values.to_numpy() + window - 1
+                    edges = np.subtract(*(np.bincount(np.minimum(x, len(words)), minlength=len(words) + 1) for x in (low, high)))
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 removed.append(totals[-1] - len(words))
                 kept.append(b" ".join(words).decode())

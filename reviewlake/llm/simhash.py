@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reviewlake.llm.components import connected_components
+from reviewlake.llm.naming import unused
 from reviewlake.session import materialize
 
 BITS = 64
@@ -165,6 +166,11 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The document with the smallest id of each group of ``simhash_groups``, all columns kept."""
-    kept = simhash_groups(docs, shingle, radius).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """The document with the smallest id of each group of ``simhash_groups``, all columns kept.
+
+    Rows that share an id stay or go together. Documents without an id belong to no group
+    and stay.
+    """
+    own = unused(docs, "kept_id")
+    kept = simhash_groups(docs, shingle, radius).filter("doc_id = component_id").select(F.col("doc_id").alias(own)).distinct()
+    return docs.join(kept, F.col("doc_id") == F.col(own), "left_semi").unionByName(docs.filter("doc_id is null"))

@@ -138,8 +138,10 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.9, codewords: int = C
     n_links counts the other vectors linked directly, component_id is the smallest vec_id
     that links reach, and a vector is kept if that is its own. Vectors that are null, zero,
     hold null or non-finite components or have another length than most link with nothing.
-    Needs ``vec_id`` (unique, not null) and ``embedding``; other columns are ignored.
+    Needs ``vec_id`` (unique; rows where it is null are left out) and ``embedding``; other
+    columns are ignored.
     """
+    vectors = vectors.filter("vec_id is not null")
     whole = vectors.select("vec_id", "embedding", usable(F.col("embedding")).alias("usable"))
     width = most_common_length(whole.filter("usable"), "embedding")
     key = F.when(F.col("usable") & (F.size("embedding") == width), F.concat_ws("-", F.xxhash64("embedding"), F.hash("embedding")))
