@@ -20,6 +20,7 @@ from reviewlake.sources.files import read_csv, write_csv, write_parquet
 METHODS = ("ml", "nlp", "hybrid")
 MAX_REQUESTED = 50
 LIST_DEPTH = 20
+CATALOG_BLOCK = 4096  # items that are compared with a user's reviewed ones at once
 
 
 def global_bias(spark: SparkSession, data_dir: str, model: str = "mf") -> float:
@@ -79,12 +80,14 @@ def recommend_ml(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model user's unseen catalog items, or the whole catalog (flagged
-    exhausted) when they reviewed it all."""
+    exhausted) when they reviewed it all. The catalog is dealt in blocks of bounded size."""
     ctx = context(spark, data_dir)
-    users = ctx.users_to_score()
-    catalog_ids = ctx.catalog.select(F.sort_array(F.collect_list("item_id"))).scalar()
-    return (users.select("user_id", "exhausted", F.array_except(catalog_ids, F.col("exclude")).alias("_c"))
-            .select("user_id", F.explode("_c").alias("item_id"), "exhausted"))
+    count = -(-ctx.catalog_size // CATALOG_BLOCK) or 1
+    block = F.pmod(F.xxhash64("item_id"), F.lit(count)).cast("int").alias("block")
+    blocks = ctx.catalog.groupBy(block).agg(F.collect_list("item_id").alias("items"))
+    users = ctx.users_to_score().select("user_id", "exhausted", "exclude", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"))
+    return (users.join(blocks, on="block").select("user_id", "exhausted", F.array_except("items", "exclude").alias("unseen"))
+            .select("user_id", F.explode("unseen").alias("item_id"), "exhausted"))
 
 
 def sampled_candidates(spark: SparkSession, data_dir: str, cap: int = 500, seed: int = 42) -> DataFrame:
