@@ -27,7 +27,7 @@ from reviewlake.llm.words import mix, range_hashes, split_words, text_blocks, wo
 ROUNDS = 3
 MIN_WINDOW = 23  # each round leaves at least (n - 2) / 2 symbols of n that the window alone decides
 
-_FILED = "symbol long, doc_id long, start int, skew int, windows array<int>, known int"
+_FILED = "symbol long, doc_id long, start int, skew int, windows array<long>, known int"
 
 
 def _pair_rounds(symbols: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -112,7 +112,7 @@ def _file_windows(ids: np.ndarray, hashes: np.ndarray, first: np.ndarray, window
     sizes = np.diff(np.append(heads, len(starts)))
     settled = known[heads]
     offsets = np.concatenate([[0], np.cumsum(np.where(settled, 0, sizes))]).astype(np.int32)
-    values = (names[~known] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    values = names[~known].view(np.int64)
     begins = starts[heads] - first[text_of[starts[heads]]]
     symbol = np.where(settled, mix(starts[heads].astype(np.uint64)), symbols[chosen[heads]]).view(np.int64)
     return pa.record_batch({

@@ -56,3 +56,11 @@ def test_short_windows_and_empty_table(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         remove_repeats(docs, 5)
+
+
+def test_windows_with_half_a_hash_in_common_stay(spark):
+    shared = " ".join(f"w{i}" for i in range(48))
+    # Made-up texts whose only windows differ, though the upper 32 bits of their hashes are equal.
+    texts = [f"a{i} {shared} b{i}" for i in (28071, 35768, 127291, 159262)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.kept_text for r in remove_repeats(docs, 50).collect()} == dict(enumerate(texts))
