@@ -24,6 +24,8 @@ LAST = np.uint64(0xFFFF)
 UNKNOWN = 1 / 65536  # probability of a character that a language lacks
 SLICE = 1 << 16  # characters scored at once
 EVIDENCE = 50  # characters that the score takes as independent evidence at most
+COMMON = 0.95  # share of the calibration texts that certainly are in their language
+MARGIN = 4.5  # standard errors by which accepted text may exceed the loss of these
 UNDETERMINED = "und"
 
 
@@ -41,7 +43,7 @@ class Model(NamedTuple):
     levels: list[Level]  # by order, from 1
     floor: float  # log-probability of a character that no language has
     fold: np.ndarray  # code point to lower-case letter or GAP
-    usual: tuple[float, float]  # mean and spread of the loss per character of known text
+    usual: tuple[float, float]  # loss per character of known text, and its spread from one character to the next
     limit: float  # largest standardised loss of accepted text
 
 
@@ -157,20 +159,22 @@ def train(samples: dict[str, list[str]], held: dict[str, list[str]]) -> Model:
     levels = [Level(grams, np.stack([c[k][0] for c in columns], 1), contexts, np.stack([c[k][1] for c in columns], 1))
               for k, (grams, contexts) in enumerate(wanted)]
     model = Model(languages, levels, float(np.log(UNKNOWN)), fold, (0.0, 1.0), np.inf)
-    losses, sizes = [], []
+    losses, sizes, swings = [], [], []
     for texts_held in held.values():
         for text in texts_held:
             codes, place = prepared([text])
             if (codes != GAP).any():
-                losses.append(-log_probabilities(model, codes, place, 0, len(codes)).mean(0).max())
+                logs = log_probabilities(model, codes, place, 0, len(codes))
+                best = logs[:, logs.mean(0).argmax()]
+                losses.append(-best.mean())
                 sizes.append(len(codes))
+                swings.append(best.std())
     if not losses:
         return model
-    losses, root = np.array(losses), np.sqrt(np.minimum(sizes, EVIDENCE))
-    mean = float(np.average(losses, weights=sizes))
-    spread = float(np.sqrt(np.mean(((losses - mean) * root) ** 2))) or 1.0
-    # Far above the largest loss of known text: only what is of another kind is rejected.
-    return model._replace(usual=(mean, spread), limit=3 * max(float(((losses - mean) * root / spread).max()), 3.0))
+    # Medians and a quantile, as some labelled texts are no prose or carry a wrong label.
+    usual = float(np.median(losses)), float(np.median(swings)) or 1.0
+    excess = (np.array(losses) - usual[0]) * np.sqrt(np.minimum(sizes, EVIDENCE)) / usual[1]
+    return model._replace(usual=usual, limit=max(float(np.quantile(excess, COMMON, method="lower")), 0.0) + MARGIN)
 
 
 def fit(docs: DataFrame, per_language: int = 400, longest: int = 20_000) -> Model | None:

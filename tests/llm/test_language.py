@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from reviewlake.llm import language
@@ -37,3 +38,23 @@ def test_without_labelled_texts(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.fit(docs) is None
     assert language.keep_known_languages(docs, None).count() == 0
+
+
+def test_unlearnt_language_of_the_same_script_is_rejected():
+    rng = random.Random(3)
+
+    def texts(syllables, n):
+        return [" ".join("".join(rng.choice(syllables) for _ in range(rng.randrange(1, 5))) for _ in range(rng.randrange(10, 40))) for _ in range(n)]
+
+    known = {lang: texts(SYLLABLES[lang], 100) for lang in ("aa", "bb")}
+    held = {lang: texts(SYLLABLES[lang], 25) for lang in known}
+    held["aa"].append("qxzvw kjqxw 0f3dcb7e19 zzqkv")  # made up: a labelled text that is not in its language
+    model = language.train(known, held)
+
+    def accepted(rows):
+        docs = [r.encode() for r in rows]
+        ends = np.cumsum([0, *map(len, docs)])
+        return language.score_block(model, np.frombuffer(b"".join(docs), np.uint8), ends)[2]
+
+    assert accepted(texts(SYLLABLES["aa"], 50) + texts(SYLLABLES["bb"], 50)).all()
+    assert not accepted(texts(["ku", "mo", "pi", "du", "fe", "gan"], 50)).any()
