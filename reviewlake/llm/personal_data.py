@@ -26,8 +26,13 @@ IP = r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 # Longer runs of digits are taken whole, so that no part of them passes for a card number.
 CARD = r"[0-9](?>(?:[\x20-]?[0-9]){12})(?:" + many(r"[\x20-]?[0-9]") + ")?+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# A word, up to three signs and blanks, and a token with a digit in it: what a pattern is made of.
-CONTEXT = r"[A-Za-z](?<![A-Za-z][A-Za-z])[A-Za-z]{1,23}+[:=#]?\x20(?=[A-Za-z+()./@_-]{0,62}[0-9])[A-Za-z0-9+(][A-Za-z0-9+()./@_-]{4,63}(?![^\s,;])"
+# What a pattern is made of: a word, up to three signs and blanks, and something like an identifier,
+# which is a phone number, digits in groups, or a token with a digit or an @ in it.
+_WORD = r"\p{L}(?<!\p{L}\p{L})\p{L}{1,23}+"
+_SIGNS = r"(?:[^\p{L}\p{N}._%@+/-]|(?<=\s)[/-](?=\s)){1,3}?"
+_NUMBER = r"(?:\+[0-9]|\([0-9])[\x20().0-9-]{3,40}[0-9](?![\x20().-]*[0-9])|[0-9]{3,7}(?:\x20[0-9]{3,7}){1,5}(?![\x20.-]?[0-9])"
+_TOKEN = r"(?=[\p{L}\p{M}./_%+-]{0,62}[0-9@])[\p{L}0-9][\p{L}\p{M}0-9./@_%+-]{3,62}[\p{L}0-9](?![./@_%+-]*[\p{L}\p{M}0-9])"
+CONTEXT = rf"({_WORD}){_SIGNS}((?:{_NUMBER}|{_TOKEN})(?![\p{{L}}@]))"
 
 _SPANS = "array<struct<rank:int,start:int,end:int,kind:string,value:string>>"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -60,14 +65,15 @@ def _typed(kind: str, spans: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Tokens with a digit and the pattern that introduces them."""
-    found = matches(_with(text, "[0-9]"), CONTEXT)
+    """What looks like an identifier, and the pattern that introduces it."""
+    found = matches(_with(text, "[0-9@]"), CONTEXT)
 
     def split(m: Column) -> Column:
-        value = F.substring_index(m["value"], " ", -1)
-        shape = F.regexp_replace(F.regexp_replace(value, "[0-9]+", "0"), "[A-Za-z]+", "a")
+        word, value = (F.regexp_extract(m["value"], f"^{CONTEXT}$", group) for group in (1, 2))
+        # A phone number has the same shape with and without its country code.
+        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, r"^\+[0-9]{1,3}\x20", ""), "[0-9]+", "0"), r"[\p{L}\p{M}]+", "a")
         return F.struct((m["end"] - F.length(value)).alias("start"), m["end"].alias("end"), value.alias("value"),
-                        F.concat_ws(" ", F.lower(F.substring_index(m["value"], " ", 1)), shape).alias("pattern"))
+                        F.concat_ws(" ", F.lower(word), shape).alias("pattern"))
 
     return F.transform(found, split)
 

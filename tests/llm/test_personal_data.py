@@ -58,6 +58,21 @@ def test_contexts_find_unseen_identifiers(spark):
     assert spans[21] == spans[22] == ("", "")
 
 
+def test_contexts_find_every_kind(spark):
+    cards = [n for n in range(1000, 1200) if luhn(f"411111111111{n}")]
+    kinds = {"email": ("ann{}@mail.example", range(10, 30), "ann7@localhost.é"), "ip": ("10.0.{}.7", range(20), "300.1.2.3"),
+             "card": ("4111 1111 1111 {}", cards, "4111 1111 1111 1112"), "phone": ("+1 (017) 555-77{}", range(10, 30), "(017) 555-7713")}
+    rows, expected = [], []
+    for kind, (seed, numbers, unseen) in kinds.items():
+        for before in ("Contact: ", "reach\n", "key:", "\u0441\u0432\u044f\u0437\u044c - "):
+            rows += [f"See {before}{seed.format(n)}, please" for n in numbers] + [f"See {before}{unseen}, please", f"Chapter {unseen}, please"]
+            start = len("See " + before)
+            expected += [(len(rows) - 2, "", f"{kind}:{start}:{start + len(unseen)}"), (len(rows) - 1, "", "")]
+    found = personal_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    found = found.select("doc_id", joined(F.col("base")).alias("base"), joined(F.col("spans")).alias("spans"))
+    assert sorted(tuple(r) for r in found.collect() if r.doc_id in {e[0] for e in expected}) == expected
+
+
 def test_redaction(spark):
     rows = [(1, "é Mail a@b.cd or 10.0.0.1, +49 30 1234567.", None, "x"), (2, None, 3, None), (3, "", 0, "y"), (4, "clean \U0001F600", 7, "z"),
             (5, "+49 4111 1111 1111 1111 a@b.cd", 1, "z")]
