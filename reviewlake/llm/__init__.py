@@ -1 +1,7 @@
-"""Jobs that prepare text corpora and embeddings for language-model training."""
+"""Corpus operators: cleaning, deduplication, sampling and encoding of documents for language-model training."""
+
+import sys
+
+from reviewlake.functions.workers import ship_by_value
+
+ship_by_value(sys.modules[__name__])

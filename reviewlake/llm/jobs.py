@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import language, mixing, neighbours, personal_data, repeats, secret_scan, shards, simhash, subwords, vector_groups
+from reviewlake.llm import (filter_audit, language, mixing, neighbours, personal_data, quality, repeats, secret_scan, shards, simhash, subwords,
+                            vector_groups, whitening)
 from reviewlake.llm.spans import joined
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -102,3 +103,22 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every embedding whose vec_id is divisible by 50."""
     return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order of application."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    network = quality.fit(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(network, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
