@@ -92,7 +92,7 @@ def _pool(attention: np.ndarray, heads: np.ndarray, bag: np.ndarray) -> np.ndarr
 def train(bags: list[np.ndarray], labels: np.ndarray, rounds: int = 40, rate: float = 0.003, decay: float = 1e-4) -> Network:
     """Fit the network to bags of passage features by Adam on the log loss."""
     share = float(np.mean(labels)) if len(labels) else 0.5
-    if not 0 < share < 1:
+    if len(set(labels)) < 2:
         return Network(share)
     every = np.concatenate(bags)
     # Rare bytes keep a small scale of their own, or a single one would outweigh everything.
