@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlake.llm.vectors import matrix, most_common_length, unit, usable
+from reviewlake.llm.vectors import matrix, unit, usable
 from reviewlake.session import materialize
 
 LEAF = 128  # vectors below which a tree does not branch
@@ -83,9 +84,21 @@ def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
 
 
-def search_shard(table: pa.Table, width: int, k: int, relax: float) -> pa.Table:
+def _nearest_points(points: np.ndarray, queries: np.ndarray, k: int, relax: float) -> Iterator[np.ndarray]:
+    """For every query the points that may be among the nearest ``k``, all that tie for the last place included."""
+    spare = min(k + 4, len(points))
+    search = Search(points, queries, spare, relax)
+    search.visit(build_tree(points, np.random.default_rng(5).permutation(len(points))), np.arange(len(queries)))
+    last = np.partition(search.away, min(k, spare) - 1, axis=1)[:, min(k, spare) - 1] + ROUNDING
+    for query, rows, farthest, limit in zip(queries, search.rows, search.away.max(1), last, strict=True):
+        if farthest <= limit and spare < len(points):  # more may tie than were kept
+            rows = np.flatnonzero(_distance(query[None], points)[0] <= limit)
+        yield rows[rows >= 0]
+
+
+def search_shard(table: pa.Table, k: int, relax: float) -> pa.Table:
     """The ``k`` nearest vectors of one shard for every query in the table."""
-    asks = table["asks"].to_numpy()
+    asks, width = table["asks"].to_numpy(), table["width"][0].as_py()
     ids, raw = table["vec_id"].to_numpy(), matrix(table["embedding"], width)
     held = np.flatnonzero(~asks)
     held, asked = held[np.argsort(ids[held])], np.flatnonzero(asks)
@@ -97,12 +110,9 @@ def search_shard(table: pa.Table, width: int, k: int, relax: float) -> pa.Table:
     order = np.argsort(which, kind="stable")
     starts = np.append(np.searchsorted(which[order], np.arange(len(first))), len(held))
     points = unit(raw[held[first]])
-    # One more for the query itself, and some for what rounding may put in the wrong order.
-    search = Search(points, unit(raw[asked]), min(k + 4, len(points)), relax)
-    search.visit(build_tree(points, np.random.default_rng(5).permutation(len(points))), np.arange(len(asked)))
     out = [[], [], []]
-    for query, rows in zip(asked, search.rows, strict=True):
-        found = np.concatenate([held[order[starts[p]:min(starts[p] + k + 1, starts[p + 1])]] for p in rows if p >= 0])
+    for query, rows in zip(asked, _nearest_points(points, unit(raw[asked]), k + 1, relax), strict=True):  # one more for the query itself
+        found = np.concatenate([held[order[starts[p]:min(starts[p] + k + 1, starts[p + 1])]] for p in rows])
         found = found[ids[found] != ids[query]]
         score = _cosines(raw[found], np.broadcast_to(raw[query], (len(found), width)))
         best = np.lexsort((ids[found], -score))[:k]
@@ -117,20 +127,18 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 5, relax: floa
     ``asks`` marks the rows that are queries; every row but the query itself is searched.
     Ranks begin at 1, ties go to the smaller vec_id. ``relax`` scales the distance within
     which the other side of a branch is still searched: 1 gives exact results, less is
-    faster and may miss some. Vectors that are null, zero, hold null or non-finite
-    components or have another length than most take no part. Needs ``vec_id`` (unique)
-    and ``embedding``.
+    faster and may miss some. Vectors that are null or zero or hold null or non-finite
+    components take no part, and vectors are only compared with those of their own length.
+    Needs ``vec_id`` (unique) and ``embedding``.
     """
     rows = materialize(vectors.filter("vec_id is not null").select("vec_id", "embedding", F.coalesce(asks, F.lit(False)).alias("asks"))
-                       .filter(usable(F.col("embedding"))))
-    width = most_common_length(rows, "embedding")
-    rows = rows.filter(F.size("embedding") == width)
+                       .filter(usable(F.col("embedding"))).withColumn("width", F.size("embedding")))
     held, asked = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("asks").cast("long")), F.lit(0))).first()
     shards, blocks = -(-held // SHARD) or 1, -(-asked // QUERIES) or 1
     own = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    met = (rows.select("vec_id", "embedding", F.lit(False).alias("asks"), own(shards, 1).alias("shard"), every(blocks).alias("block"))
-           .unionByName(rows.filter("asks").select("vec_id", "embedding", "asks", every(shards).alias("shard"), own(blocks, 2).alias("block"))))
-    found = met.groupBy("shard", "block").applyInArrow(lambda table: search_shard(table, width, k, relax), "query_id long, vec_id long, score double")
+    met = (rows.select("vec_id", "embedding", "width", F.lit(False).alias("asks"), own(shards, 1).alias("shard"), every(blocks).alias("block"))
+           .unionByName(rows.filter("asks").select("vec_id", "embedding", "width", "asks", every(shards).alias("shard"), own(blocks, 2).alias("block"))))
+    found = met.groupBy("width", "shard", "block").applyInArrow(lambda table: search_shard(table, k, relax), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -64,3 +64,20 @@ def test_nearest(vectors):
     relaxed = nearest_neighbours(vectors, F.col("vec_id") % 7 == 0, relax=0.8).select("query_id", "vec_id").collect()
     assert sum(found[r.query_id][i][0] == r.vec_id for r in relaxed for i in range(1, 6)) > 0.9 * len(relaxed)
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_ties_go_to_smaller_ids(spark):
+    """Made-up vectors of signs have many ties; one direction at many lengths ties throughout."""
+    signs = np.random.default_rng(6).choice([-1.0, 1.0], (3000, 12))
+    signs[2000:2200] = np.arange(1, 201)[:, None] * signs[2000]
+    shorter = [[1.0, 2.0], [2.0, 1.0], [2.0, 4.0]]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate([*signs.tolist(), *shorter])], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=5).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    length = np.sqrt((signs * signs).sum(1))
+    for query in range(0, 3000, 50):
+        score = (signs * signs[query]).sum(1) / (length * length[query])
+        score[query] = -2
+        assert found[query] == np.lexsort((np.arange(3000), -score))[:5].tolist()
+    assert found[3000] == [3002, 3001]
