@@ -4,7 +4,8 @@ Matches of fixed patterns (e-mail and IP addresses, card and phone numbers) are
 The word before an identifier together with the identifier's shape is a lexical pattern.
 Patterns and the values that they take form a graph, on which confidence spreads from
 the seeds over a few rounds; values that only trusted patterns introduce are personal
-data too, though no fixed pattern knows them. Everything is done with built-in functions.
+data too, though no fixed pattern knows them. Numbers with a wrong check digit speak against
+a pattern. Everything is done with built-in functions.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ _NUMBER = r"(?:\+[0-9]|\([0-9])[\x20().0-9-]{3,40}[0-9](?![\x20().-]*[0-9])|[0-9
 _TOKEN = r"(?=[\p{L}\p{M}./_%+-]{0,62}[0-9@])[\p{L}0-9][\p{L}\p{M}0-9./@_%+-]{3,62}[\p{L}0-9](?![./@_%+-]*[\p{L}\p{M}0-9])"
 CONTEXT = rf"({_WORD}){_SIGNS}((?:{_NUMBER}|{_TOKEN})(?![\p{{L}}@]))"
 
+# Seed of a value that was checked and is no personal data.
+REFUTED = "refuted"
+
 _SPANS = "array<struct<rank:int,start:int,end:int,kind:string,value:string>>"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -42,6 +46,21 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
+def _card_length(value: Column) -> Column:
+    return F.length(_digits(value)).between(13, 19)
+
+
+def _shape(value: Column) -> Column:
+    """What a value looks like: up to three digits become ``#``, longer runs keep their length, words become ``a``.
+
+    Signs between long runs do not matter, so the groups of a card number may be parted by anything.
+    """
+    value = F.regexp_replace(value, r"^\+[0-9]{1,3}\x20", "")  # a phone number looks alike with its country code
+    value = F.regexp_replace(value, "(?<![0-9])[0-9]{1,3}(?![0-9])", "#")
+    value = F.regexp_replace(F.regexp_replace(value, "[0-9]", "0"), "(?<=0)[\x20./_-](?=0)", "")
+    return F.regexp_replace(value, r"[\p{L}\p{M}]+", "a")
+
+
 def _with(text: Column, sign: str) -> Column:
     """The text if it has what every match needs, else an empty one: most texts have none."""
     return F.when(text.rlike(sign), text).otherwise("")
@@ -54,7 +73,7 @@ def base_spans(text: Column, kind: str) -> Column:
     if kind == "ip":
         return F.filter(matches(_with(text, "[0-9][.][0-9]"), IP), lambda m: m["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"))
     if kind == "card":
-        return F.filter(matches(_with(text, "[0-9][0-9 -]{12}"), CARD), lambda m: F.length(_digits(m["value"])).between(13, 19) & F.call_function("luhn_check", _digits(m["value"])))
+        return F.filter(matches(_with(text, "[0-9][0-9 -]{12}"), CARD), lambda m: _card_length(m["value"]) & F.call_function("luhn_check", _digits(m["value"])))
     found = matches(_with(text, "[+]"), PHONE)
     return F.filter(found, lambda m: F.length(_digits(m["value"])).between(9, 15))
 
@@ -65,29 +84,37 @@ def _typed(kind: str, spans: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """What looks like an identifier, and the pattern that introduces it."""
+    """What looks like an identifier, and the word and the shape that make up its pattern."""
     found = matches(_with(text, "[0-9@]"), CONTEXT)
 
     def split(m: Column) -> Column:
         word, value = (F.regexp_extract(m["value"], f"^{CONTEXT}$", group) for group in (1, 2))
-        # A phone number has the same shape with and without its country code.
-        shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, r"^\+[0-9]{1,3}\x20", ""), "[0-9]+", "0"), r"[\p{L}\p{M}]+", "a")
-        return F.struct((m["end"] - F.length(value)).alias("start"), m["end"].alias("end"), value.alias("value"),
-                        F.concat_ws(" ", F.lower(word), shape).alias("pattern"))
+        return F.struct((m["end"] - F.length(value)).alias("start"), m["end"].alias("end"), value.alias("value"), F.lower(word).alias("word"), _shape(value).alias("shape"))
 
     return F.transform(found, split)
 
 
-def trusted_patterns(links: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5) -> DataFrame:
+def _plain_words(text: Column, candidates: Column) -> Column:
+    """Which of the words before candidates the text also has elsewhere."""
+    others = F.split(F.lower(F.regexp_replace(text, CONTEXT, " ")), r"[^\p{L}]+")
+    return F.when(F.size(candidates) > 0, F.array_intersect(F.transform(candidates, lambda c: c["word"]), others))
+
+
+def trusted_patterns(links: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5, common: float = 0.5) -> DataFrame:
     """Patterns that introduce personal data: (pattern, kind).
 
-    ``links`` holds (pattern, value, seed): seed is the kind that a fixed pattern found, or
-    null. A pattern's confidence is the mean over its distinct values, and an unknown
-    value's confidence the mean over its patterns, in turns. A pattern needs ``support``
-    distinct seeds of its kind, so that single coincidences teach nothing.
+    ``links`` holds (pattern, value, seed, plain): seed is the kind that a fixed pattern
+    found, ``refuted`` for values that can be none, or null; plain tells whether the text
+    uses the pattern's word elsewhere too. A pattern's confidence is the mean over its
+    distinct values, and an unknown value's confidence the mean over its patterns, in turns.
+    A pattern needs ``support`` distinct seeds of its kind, so that single coincidences teach
+    nothing, and its word must be plain in at most the share ``common`` of its values: words
+    such as articles stand before anything.
     """
-    links = materialize(links.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
-    kinds = links.filter("seed is not null").groupBy("pattern", "seed").agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= support)
+    links = materialize(links.groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.avg(F.col("plain").cast("int")).alias("plain")))
+    special = links.groupBy(F.col("pattern").alias("of")).agg(F.avg("plain").alias("share")).filter(F.col("share") <= common)
+    links = links.join(special, F.col("pattern") == F.col("of"), "left_semi")
+    kinds = links.filter(F.col("seed") != REFUTED).groupBy("pattern", "seed").agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= support)
     best = kinds.groupBy(F.col("pattern").alias("name")).agg(F.max_by("seed", F.struct("seeds", "seed")).alias("kind"))
     graph = materialize(links.join(best, F.col("pattern") == F.col("name")).select("pattern", "value", "kind", "seed"))
     known = F.when(F.col("seed") == F.col("kind"), 1.0).when(F.col("seed").isNotNull(), 0.0)
@@ -111,12 +138,16 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     found = materialize(docs.select(
-        "doc_id", F.xxhash64(text).alias("text_hash"), *[_typed(k, base_spans(text, k)).alias(k) for k in KINDS], _candidates(text).alias("candidates"))
-        .select("doc_id", "text_hash", F.coalesce(F.concat(*KINDS), F.expr(f"cast(array() as {_SPANS})")).alias("base"), "candidates"))
-    seen = (found.select("doc_id", "text_hash", "base", F.explode("candidates").alias("c"))
+        "doc_id", F.xxhash64(text).alias("text_hash"), *[_typed(k, base_spans(text, k)).alias(k) for k in KINDS], text.alias("source"), _candidates(text).alias("candidates"))
+        .select("doc_id", "text_hash", F.coalesce(F.concat(*KINDS), F.expr(f"cast(array() as {_SPANS})")).alias("base"), "candidates",
+                _plain_words(F.col("source"), F.col("candidates")).alias("plain_words")))
+    seen = (found.select("doc_id", "text_hash", "base", "plain_words", F.explode("candidates").alias("c"))
             .withColumn("overlap", F.filter("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))))
-            .select("doc_id", "text_hash", "c.*", F.get("overlap", F.lit(0))["kind"].alias("seed")))
-    trusted = trusted_patterns(seen.select("pattern", "value", "seed")).select(F.col("pattern").alias("name"), "kind")
+            .select("doc_id", "text_hash", "c.*", F.concat_ws(" ", "c.word", "c.shape").alias("pattern"), F.array_contains("plain_words", F.col("c.word")).alias("plain"),
+                    F.get("overlap", F.lit(0))["kind"].alias("seed")))
+    no_card = F.col("value").rlike("^[0-9]+([^\\p{L}0-9]+[0-9]+)*$") & _card_length(F.col("value")) & ~F.call_function("luhn_check", _digits(F.col("value")))
+    seen = seen.withColumn("seed", F.coalesce("seed", F.when(no_card, F.lit(REFUTED))))
+    trusted = trusted_patterns(seen.select("pattern", "value", "seed", "plain")).select(F.col("pattern").alias("name"), "kind")
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     more = (seen.filter("seed is null").join(trusted, F.col("pattern") == F.col("name"))
             .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(F.collect_set(F.struct(rank.alias("rank"), "start", "end", "kind", "value")).alias("more")))

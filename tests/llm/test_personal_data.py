@@ -61,7 +61,7 @@ def test_contexts_find_unseen_identifiers(spark):
 def test_contexts_find_every_kind(spark):
     cards = [n for n in range(1000, 1200) if luhn(f"411111111111{n}")]
     kinds = {"email": ("ann{}@mail.example", range(10, 30), "ann7@localhost.é"), "ip": ("10.0.{}.7", range(20), "300.1.2.3"),
-             "card": ("4111 1111 1111 {}", cards, "4111 1111 1111 1112"), "phone": ("+1 (017) 555-77{}", range(10, 30), "(017) 555-7713")}
+             "card": ("4111 1111 1111 {}", cards, "4111.1111.1111.1111"), "phone": ("+1 (017) 555-77{}", range(10, 30), "(017) 555-7713")}
     rows, expected = [], []
     for kind, (seed, numbers, unseen) in kinds.items():
         for before in ("Contact: ", "reach\n", "key:", "\u0441\u0432\u044f\u0437\u044c - "):
@@ -80,3 +80,19 @@ def test_redaction(spark):
     got = {r.doc_id: r.text for r in redact(docs).collect()}
     assert got == {1: "é Mail [EMAIL] or [IP], [PHONE].", 2: None, 3: "", 4: "clean \U0001F600", 5: "+49 4111 1111 1111 1111 [EMAIL]"}
     assert redact(docs).columns == docs.columns
+
+
+def test_ordinary_numbers_are_no_cards(spark):
+    cards = [n for n in range(1000, 1600) if luhn(f"411111111111{n}")][:40]
+    rows = [f"They paid with the card 411111111111{n}." for n in cards]
+    rows += ["He sold the card 12345 to them.", "The card 1000000 was the last.", "See the card 4111111111111112.", "Take the card 4111 1111 1111 1112."]
+    found = personal_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in found.select("doc_id", joined(F.col("spans")).alias("spans")).collect()}
+    assert all(spans[i] == "card:24:40" for i in range(len(cards)))
+    assert [spans[i] for i in range(len(cards), len(rows))] == [""] * 4
+
+
+def test_articles_introduce_nothing(spark):
+    rows = [f"The host is in the rack near the 10.0.{i}.7 machine" for i in range(30)] + ["The text is in the 300.1.2.3 section"]
+    found = personal_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    assert [r.n for r in found.select(F.size("spans").alias("n")).collect()].count(0) == 1
