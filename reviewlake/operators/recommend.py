@@ -112,18 +112,16 @@ def fallback_lists(user_ids: DataFrame, items: DataFrame, n: int, catalog_size:
     """(user_id, rank, item_id, score): min(n, catalog) distinct pseudo-random
     items per user with pseudo-random scores in [0, 1), ranked by score.
 
-    Each user takes consecutive positions of one seeded shuffle, starting at a
-    seeded offset: distinct items, and an equi-join on position instead of a scan
-    of the catalog per user.
+    Every user's items are drawn anew from places in one seeded shuffle of the catalog,
+    so lists of different users have no more in common than chance gives them.
     """
     take = min(n, catalog_size)
     if take <= 0:
         return user_ids.select("user_id").where(F.lit(False)).select(
             "user_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("item_id"), F.lit(0.0).alias("score"))
-    start = F.pmod(seeded_hash(seed, F.col("user_id")), F.lit(catalog_size))
-    slots = user_ids.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(take - 1))).alias("_j")) \
-        .withColumn("pos", F.pmod(start + F.col("_j"), F.lit(catalog_size)))
-    picked = slots.join(shuffled_catalog(items, seed), on="pos").select("user_id", "item_id")
+    none_seen = user_ids.select("user_id", F.expr("cast(array() as array<bigint>)").alias("exclude"))
+    drawn = draw_unseen(none_seen, catalog_size, take, seed)
+    picked = drawn.join(shuffled_catalog(items, seed), F.col("place") == F.col("pos")).select("user_id", "item_id")
     scored = picked.withColumn("score", seeded_uniform(f"{seed}:score", F.col("user_id"), F.col("item_id")))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).select("user_id", "rank", "item_id", "score")

@@ -45,6 +45,8 @@ def test_fallback_distinct_items_for_unknown_users(spark, sf01):
     fb = recommend.recommend_fallback(spark, sf01)
     assert fb.groupBy("user_id").agg(F.countDistinct("item_id").alias("d"), F.count("*").alias("n")) \
         .where((F.col("d") != F.col("n")) | (F.col("n") != 10)).count() == 0
+    lists = [r[0] for r in fb.groupBy("user_id").agg(F.sort_array(F.collect_list("item_id")).alias("items")).select("items").collect()]
+    assert len(set(map(tuple, lists))) == len(lists)
     known = spark.read.parquet(f"{sf01}/user_factors.parquet").select("user_id")
     assert fb.join(known, "user_id", "left_semi").count() == 0
     assert fb.where((F.col("score") < 0) | (F.col("score") >= 1)).count() == 0
