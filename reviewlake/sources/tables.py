@@ -92,7 +92,16 @@ LEXICON_SCHEMA = T.StructType([
     T.StructField("modifier", T.DoubleType()),
 ])
 
+BROWSING_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("seen_at", T.TimestampType()),
+])
+
 SCHEMAS = {
+    "browse_log": BROWSING_SCHEMA,
     "product_reviews": REVIEWS_SCHEMA,
     "user_factors": USER_FACTORS_SCHEMA,
     "item_factors": ITEM_FACTORS_SCHEMA,
@@ -138,6 +147,10 @@ def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "interaction_log")
 
 
+def browsing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "browse_log")
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rec_requests")
 
