@@ -4,8 +4,9 @@ Queries and candidates are hashed into blocks. Every (query block, candidate
 block) pair meets once in a ``cogroup``; its task multiplies the two blocks with
 NumPy, masks excluded pairs and keeps a local top-k per query. When candidates
 span several blocks, the partial lists (k per query per block) are merged with a
-per-query window limit. No cross join is planned and no all-pairs table is
-materialized: data moved is about (queries x candidate blocks + candidates x
+per-query window limit. Candidate blocks are ordered by vector length: a query is scored
+against the first one, and then only against blocks that a bound does not rule
+out. No cross join is planned and no all-pairs table is materialized: data moved is about (queries x candidate blocks + candidates x
 query blocks) rows, and each task holds two blocks. Blocks default to 16,384
 rows, so replication is 1/16,384 of the pair count, and a tile is scored in
 chunks of ``QUERY_CHUNK`` queries to bound task memory.
@@ -23,11 +24,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlake.functions.workers import ship_by_value
+from reviewlake.operators.ordering import global_row_number
+from reviewlake.session import materialize
 
 # Tile functions run in Python workers, which need not have this package.
 ship_by_value(sys.modules[__name__])
@@ -150,22 +153,63 @@ def dense_topk(queries: DataFrame, candidates: DataFrame, spec: TopKSpec, *, que
     if cand_bias:
         ccols.append(F.col(cand_bias).cast("double").alias("_cbias"))
     q = queries.select(*qcols).withColumn("_qb", F.pmod(F.xxhash64("_qkey"), F.lit(query_blocks)))
-    c = candidates.select(*ccols).withColumn("_cb", F.pmod(F.xxhash64("_ckey"), F.lit(cand_blocks)))
-    q = q.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1)).cast("array<bigint>")))
-    c = c.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<bigint>")))
+    c = candidates.select(*ccols)
     qkey_type = queries.schema[query_key].dataType
     ckey_type = candidates.schema[cand_key].dataType
     out_schema = T.StructType([T.StructField("_qkey", qkey_type), T.StructField("_rank", T.IntegerType()),
                                T.StructField("_ckey", ckey_type), T.StructField("_score", T.DoubleType())])
     fn = _tile_fn(spec, dim, bool(query_bias), bool(cand_bias), bool(exclude), out_schema.names)
-    tiles = q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(fn, out_schema)
+
+    def tiles(asked: DataFrame, offered: DataFrame) -> DataFrame:
+        copies = offered.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<bigint>")))
+        return asked.groupBy("_qb", "_cb").cogroup(copies.groupBy("_qb", "_cb")).applyInPandas(fn, out_schema)
+
+    if cand_blocks == 1:
+        found = tiles(q.withColumn("_cb", F.lit(0).cast("bigint")), c.withColumn("_cb", F.lit(0).cast("bigint")))
+    elif spec.k is None or spec.pair_score:
+        found = tiles(q.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1)).cast("array<bigint>"))),
+                      c.withColumn("_cb", F.pmod(F.xxhash64("_ckey"), F.lit(cand_blocks))))
+    else:
+        # The longest vectors come first; of the other blocks, a query only sees those that may beat what it has.
+        c = blocks_by_length(c, block_rows)
+        first = materialize(tiles(q.withColumn("_cb", F.lit(0).cast("bigint")), c.where("_cb = 0")))
+        found = first.unionByName(tiles(blocks_to_search(q, c, first, spec), c.where("_cb > 0")))
     if spec.k is not None and cand_blocks > 1:
         w = Window.partitionBy("_qkey").orderBy(F.col("_score").desc(), F.col("_ckey").asc())
-        tiles = tiles.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= spec.k)
-    return tiles.select(F.col("_qkey").alias(query_key), F.col("_rank").cast("int").alias("rank"),
+        found = found.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= spec.k)
+    return found.select(F.col("_qkey").alias(query_key), F.col("_rank").cast("int").alias("rank"),
                         F.col("_ckey").alias(cand_key), F.col("_score").alias("score"))
 
 
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
+def blocks_by_length(candidates: DataFrame, block_rows: int) -> DataFrame:
+    """Candidates with the length of their vector and the block ``_cb``, block 0 holding the longest."""
+    measured = materialize(candidates.withColumn("_len", _length("_cvec")).withColumn("_short", -F.col("_len")))
+    numbered = global_row_number(measured, ["_short", "_ckey"], name="_place", bounds="quantile")
+    return materialize(numbered.withColumn("_cb", F.floor((F.col("_place") - 1) / block_rows)).drop("_short", "_place"))
+
+
+def blocks_to_search(queries: DataFrame, candidates: DataFrame, first: DataFrame, spec: TopKSpec) -> DataFrame:
+    """Queries with every further block ``_cb`` that may hold one of their top k.
+
+    No dot product exceeds the product of the lengths, so a block whose longest vector and
+    largest bias can't reach a query's k-th score so far is left out.
+    """
+    bias = {name: F.col(name) if name in table.columns else F.lit(0.0) for name, table in (("_qbias", queries), ("_cbias", candidates))}
+    bounds = candidates.where("_cb > 0").groupBy("_cb").agg(F.max("_len").alias("_len"), F.max(bias["_cbias"]).alias("_most"))
+    reached = first.groupBy("_qkey").agg(F.when(F.count("*") >= spec.k, F.min("_score")).alias("_kth"))
+    blocks = F.explode(F.sequence(F.lit(1).cast("bigint"), bounds.select(F.max("_cb")).scalar()))
+    logit = _length("_qvec") * F.col("_len") + bias["_qbias"] + F.col("_most") + F.lit(spec.offset)
+    highest = F.when(logit > -700, 1 / (1 + F.exp(-logit))).otherwise(0.0) if spec.transform == "sigmoid" else logit
+    # What rounding may add to a score: that of the result, and that of single or double precision.
+    spare = (10.0 ** -spec.round_places if spec.round_places is not None else 0.0) + F.abs(logit) * (1e-5 if spec.dtype == "float32" else 1e-12) + 1e-12
+    return (queries.join(reached, on="_qkey", how="left").withColumn("_cb", blocks).join(F.broadcast(bounds), on="_cb")
+            .where(F.col("_kth").isNull() | (highest + spare >= F.col("_kth"))).select("_cb", *queries.columns))
+
+
 def _empty_result(spark, queries, candidates, query_key, cand_key) -> DataFrame:
     schema = T.StructType([T.StructField(query_key, queries.schema[query_key].dataType),
                            T.StructField("rank", T.IntegerType()),

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["product_reviews", "user_factors", "item_factors", "model_meta", "interaction_log",
-          "rec_requests", "model_predictions", "epoch_log", "sentiment_lexicon"]
+          "rec_requests", "model_predictions", "epoch_log", "sentiment_lexicon", "browse_log"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

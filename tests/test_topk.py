@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from reviewlake.operators import topk
 from reviewlake.operators.topk import TopKSpec, dense_topk
 
 
@@ -41,3 +42,30 @@ def test_blocked_topk_matches_brute_force(spark, block_rows, query_blocks):
         rows.sort()
         assert [rank for rank, _, _ in rows] == list(range(1, len(rows) + 1))
         assert [(cid, pytest.approx(score)) for _, cid, score in rows] == want[i]
+
+
+@pytest.mark.parametrize("transform", ["identity", "sigmoid"])
+def test_blocks_out_of_reach_are_skipped(spark, monkeypatch, transform):
+    """Most products have short vectors, which only users without longer candidates need."""
+    rng = np.random.default_rng(7)
+    q, c = rng.normal(size=(40, 6)), rng.normal(size=(600, 6)) * np.where(np.arange(600) < 40, 2.0, 0.1)[:, None]
+    q_bias, c_bias = rng.normal(size=40), rng.normal(size=600) * 0.05
+    exclude = [list(range(40)) if i % 10 == 0 else [] for i in range(40)]
+    queries = spark.createDataFrame([(i, q[i].tolist(), float(q_bias[i]), exclude[i]) for i in range(40)], "qid long, qv array<double>, qb double, ex array<long>")
+    cands = spark.createDataFrame([(j, c[j].tolist(), float(c_bias[j])) for j in range(600)], "cid long, cv array<double>, cb double")
+    searched = []
+    original = topk.blocks_to_search
+    monkeypatch.setattr(topk, "blocks_to_search", lambda *args: searched.append(original(*args)) or searched[-1])
+    rows = dense_topk(queries, cands, TopKSpec(k=5, transform=transform, offset=0.3), query_key="qid", query_vec="qv", query_bias="qb", cand_key="cid",
+                      cand_vec="cv", cand_bias="cb", exclude="ex", block_rows=50, query_blocks=2).collect()
+    score = q @ c.T + q_bias[:, None] + c_bias + 0.3
+    score = 1 / (1 + np.exp(-score)) if transform == "sigmoid" else score
+    for i in range(40):
+        score[i, exclude[i]] = -np.inf
+        got = sorted((r["rank"], r["cid"], r["score"]) for r in rows if r["qid"] == i)
+        best = np.lexsort((np.arange(600), -score[i]))[:5]
+        assert [cid for _, cid, _ in got] == best.tolist()
+        assert [s for _, _, s in got] == pytest.approx(score[i, best])
+    visits = searched[0].groupBy("_qkey").count().collect()
+    assert {r["_qkey"] for r in visits if r["count"] == 11} == {0, 10, 20, 30}
+    assert sum(r["count"] for r in visits) < 40 * 11 / 2
