@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators import evaluation as ev
+from reviewlake.operators.bootstrap import difference_intervals
 from reviewlake.operators.cleaning import dedup_reviews
 from reviewlake.session import output_dir
 from reviewlake.sources import tables
@@ -52,6 +53,11 @@ def compare_models(spark: SparkSession, data_dir: str, out: str | None = None) -
     return read_csv(spark, f"{out}/model_comparison", metrics.schema)
 
 
+def model_difference_intervals(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Differences between the metrics of every two models, with 95% intervals over resampled reviews."""
+    return difference_intervals(_preds(spark, data_dir), seed=seed)
+
+
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: rows, log loss, AUC, precision, recall and F1."""
     preds = _preds(spark, data_dir)
