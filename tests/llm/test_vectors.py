@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake.llm import vector_groups as vg
 from reviewlake.llm.neighbours import nearest_neighbours
 from reviewlake.llm.vector_groups import vector_groups
 
@@ -81,3 +82,21 @@ def test_ties_go_to_smaller_ids(spark):
         score[query] = -2
         assert found[query] == np.lexsort((np.arange(3000), -score))[:5].tolist()
     assert found[3000] == [3002, 3001]
+
+
+def test_work_grows_with_the_table():
+    """Made-up clusters: ten times the vectors, but each is compared with at most three times as many."""
+    met = {}
+    for size in (10_000, 100_000):
+        rng = np.random.default_rng(size)
+        rows = rng.normal(size=(size // 20, 64)).repeat(20, 0) + rng.normal(size=(size, 64)) * 0.3
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        grid = vg.fit_grid(rows[rng.permutation(size)[:20_000]], 0.9, round(4 * size**0.5))
+        home = np.bincount(vg.home_cells(grid, rows), minlength=len(grid.books[0]) * len(grid.books[1]))
+        met[size] = np.mean([home[cells].sum() for cells in vg.visited_cells(grid, rows[::size // 500])])
+    assert met[100_000] < 3 * met[10_000]
+
+
+def test_links_within_each_length(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.1]), (3, [1.0, 2.0, 0.0]), (4, [1.0, 2.0, 0.1]), (5, [1.0]), (6, [2.0]), (7, [-1.0])], "vec_id long, embedding array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in vector_groups(table).collect()} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
