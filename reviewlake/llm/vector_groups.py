@@ -40,10 +40,15 @@ def _distances(rows: np.ndarray, book: np.ndarray) -> np.ndarray:
     return (rows**2).sum(1)[:, None] - 2 * rows @ book.T + (book**2).sum(1)
 
 
+def _nearest(rows: np.ndarray, book: np.ndarray) -> np.ndarray:
+    """The codeword nearest to each row; few rows at a time, as all distances at once take much memory."""
+    return np.concatenate([_distances(rows[at:at + 2048], book).argmin(1) for at in range(0, len(rows), 2048)])
+
+
 def _codebook(rows: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
     book = rows[rng.choice(len(rows), min(size, len(rows)), replace=False)]
     for _ in range(6):
-        nearest = _distances(rows, book).argmin(1)
+        nearest = _nearest(rows, book)
         sums = np.zeros_like(book)
         np.add.at(sums, nearest, rows)
         counts = np.bincount(nearest, minlength=len(book))[:, None]
@@ -71,8 +76,8 @@ def fit_grid(sample: np.ndarray, threshold: float, codewords: int, recall: float
     moved = threshold * sample + np.sqrt(1 - threshold**2) * noise
     needed = np.zeros(len(sample))
     for own, other, book in zip(_halves(sample), _halves(moved), books, strict=True):
-        d = _distances(own, book)
-        needed += d[np.arange(len(d)), _distances(other, book).argmin(1)] - d.min(1)
+        near, far = book[_nearest(own, book)], book[_nearest(other, book)]
+        needed += ((own - far)**2).sum(1) - ((own - near)**2).sum(1)
     return Grid(books, float(np.quantile(needed, recall)) + 1e-9)
 
 
