@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.ordering import running_totals
+from reviewlake.operators.quantiles import exact_quantiles
+from reviewlake.session import materialize
 
 # Scores are ordered by their negation; for scores in [0, 1] that lies in [-1, 0].
 # The range only sizes the order-preserving buckets, so other scores stay correct.
@@ -202,29 +204,18 @@ def classification_report(preds: DataFrame, group: Sequence[str], threshold: flo
 
 def score_distribution(preds: DataFrame, group: Sequence[str]) -> DataFrame:
     """Box-plot statistics of scores per group: interpolated quartiles, 1.5 IQR
-    whiskers clamped to observed scores, and the outlier count.
-
-    Spark's exact ``percentile`` keeps a count per distinct score, so memory
-    follows the number of distinct scores, not rows.
-    """
+    whiskers clamped to observed scores, and the count of scores outside them."""
     group = list(group)
-    q = preds.groupBy(*group).agg(
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    quartiles = exact_quantiles(preds, group, "score", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    quartiles = materialize(quartiles.withColumn("_lo", F.col("q1") - reach).withColumn("_hi", F.col("q3") + reach))
+    score = F.col("score")
+    return (preds.join(F.broadcast(quartiles), on=group).groupBy(*group, "q1", "median", "q3").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("score").alias("mean"),
-        F.percentile(F.col("score"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(*group, "rows", "mean", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
-    q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-         .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    joined = preds.join(F.broadcast(q.select(*group, "_lo", "_hi")), on=group)
-    whiskers = joined.groupBy(*group).agg(
-        F.min(F.when(F.col("score") >= F.col("_lo"), F.col("score"))).alias("whisker_low"),
-        F.max(F.when(F.col("score") <= F.col("_hi"), F.col("score"))).alias("whisker_high"))
-    outs = joined.join(F.broadcast(whiskers), on=group).groupBy(*group).agg(
-        F.count_if((F.col("score") < F.col("whisker_low")) | (F.col("score") > F.col("whisker_high")))
-        .alias("outliers"))
-    return (q.join(whiskers, on=group).join(outs, on=group)
-            .select(*group, "rows", "mean", "q1", "median", "q3", "whisker_low", "whisker_high",
-                    F.col("outliers").cast("bigint")))
+        F.min(F.when(score >= F.col("_lo"), score)).alias("whisker_low"),
+        F.max(F.when(score <= F.col("_hi"), score)).alias("whisker_high"),
+        F.count_if((score < F.col("_lo")) | (score > F.col("_hi"))).alias("outliers"))
+        .select(*group, "rows", "mean", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"))
 
 
 def binned_roc_auc(preds: DataFrame, group: Sequence[str], bins: int = 10_000) -> DataFrame:
