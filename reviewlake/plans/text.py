@@ -14,6 +14,7 @@ from reviewlake.operators import sentiment, text
 from reviewlake.operators.cleaning import clean_reviews
 from reviewlake.operators.ordering import top_k
 from reviewlake.operators.partitioning import spread
+from reviewlake.operators.periods import steady_periods
 from reviewlake.session import output_dir
 from reviewlake.sources import tables
 from reviewlake.sources.files import write_parquet
@@ -115,3 +116,13 @@ def sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_if(F.col("sentiment") == "positive").alias("positive"))
             .withColumn("positive_ratio", F.col("positive") / F.col("reviews")))
+
+
+def sentiment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's review history divided into periods of steady polarity, to see when the
+    sentiment about it shifted and by how much."""
+    rows = _reviews(spark, data_dir, ["asin", "unixReviewTime", "reviewText"]).where("asin is not null and unixReviewTime is not null")
+    scored = sentiment.classify_reviews(rows, _lexicon(spark, data_dir)).select(
+        "asin", F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int")).alias("day"), "polarity")
+    return steady_periods(scored, "asin", "day", "polarity").select(
+        "asin", "period", "first_day", "last_day", F.col("rows").alias("reviews"), F.col("mean").alias("avg_polarity"), "change")
