@@ -15,13 +15,13 @@ from reviewlake.plans.recommend import context
 from reviewlake.session import materialize, output_dir
 from reviewlake.sources.tables import table_path
 from reviewlake.streaming import interactions as feed
-from reviewlake.streaming import refresh
+from reviewlake.streaming import refresh, sessions
 
 
-def _source(data_dir: str) -> str:
+def _source(data_dir: str, table: str = "interaction_log") -> str:
     # A file stream source lists a folder or a glob; the glob picks the one table
     # file out of the folder of tables.
-    return table_path(data_dir, "interaction_log").removesuffix(".parquet") + ".[p]arquet"
+    return table_path(data_dir, table).removesuffix(".parquet") + ".[p]arquet"
 
 
 def ingest_interactions(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -135,3 +135,18 @@ def online_model_update(spark: SparkSession, data_dir: str, lr: float = 1e-4, ou
 
     return versioned(users, base_users, "user_id", users_table).unionByName(
         versioned(items, base_items, "item_id", items_table))
+
+
+def browse_sessions(spark: SparkSession, data_dir: str, out: str | None = None, source: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Browsing sessions, which end when a user pauses for more than 30 minutes: when each began
+    and ended, its events, the different products looked at, and purchases.
+
+    The stored table (``sessions``) is current after every micro-batch; late events extend
+    sessions or join two into one.
+    """
+    out = out or output_dir(spark, "browse_sessions")
+    sessions.run_sessions(spark, source or _source(data_dir, "browse_log"), f"{out}/events", f"{out}/sessions",
+                          f"{out}/_checkpoint", max_files_per_trigger=max_files_per_trigger)
+    return sessions.current_sessions(spark, f"{out}/sessions").select(
+        "user_id", "session_start", "session_end", "events", F.size("items").cast("long").alias("items"), "purchases")

@@ -41,3 +41,13 @@ REFRESH_RECOMMENDATIONS = "WITH " + _body(_MODEL) + """
 ), r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM sc)
 SELECT user_id, rank::INT AS rank, item_id, score FROM r WHERE rank <= 10
 """
+
+BROWSE_SESSIONS = """
+WITH e AS (SELECT DISTINCT event_id, user_id, item_id, action, seen_at FROM browse_log),
+g AS (SELECT *, CASE WHEN seen_at - lag(seen_at) OVER u <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+      FROM e WINDOW u AS (PARTITION BY user_id ORDER BY seen_at, event_id)),
+s AS (SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY seen_at, event_id) AS session FROM g)
+SELECT user_id, min(seen_at) AS session_start, max(seen_at) AS session_end, count(*) AS events,
+       count(DISTINCT item_id) AS items, count(*) FILTER (WHERE action = 'purchase') AS purchases
+FROM s GROUP BY user_id, session
+"""
