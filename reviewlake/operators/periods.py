@@ -55,9 +55,10 @@ def steady_periods(rows: DataFrame, key: str, day: str, value: str, penalty: flo
     Values are summed up by day first, so a task holds one row per day of a key, however many
     rows it has. Rows without key, day or value are left out.
     """
-    known = rows.select(F.col(key).alias("key"), F.col(day).alias("day"), F.col(value).cast("double").alias("value")).dropna()
-    daily = known.groupBy("key", "day").agg(F.count(F.lit(1)).alias("count"), F.sum("value").alias("total"),
-                                            F.sum(F.col("value") * F.col("value")).alias("squares"))
+    known = rows.select(F.col(key).alias("key"), F.col(day).alias("day"), F.col(value).cast("double").alias("value")).dropna(subset=["key", "day"])
+    # Values may be costly to derive: a filter on them would run before the sums and derive them twice.
+    daily = known.groupBy("key", "day").agg(F.count("value").alias("count"), F.sum("value").alias("total"),
+                                            F.sum(F.col("value") * F.col("value")).alias("squares")).where("count > 0")
 
     def periods(of_key: pd.DataFrame) -> pd.DataFrame:
         of_key = of_key.sort_values("day", ignore_index=True)
