@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reviewlake.operators import topk
@@ -69,3 +70,34 @@ def test_blocks_out_of_reach_are_skipped(spark, monkeypatch, transform):
     visits = searched[0].groupBy("_qkey").count().collect()
     assert {r["_qkey"] for r in visits if r["count"] == 11} == {0, 10, 20, 30}
     assert sum(r["count"] for r in visits) < 40 * 11 / 2
+
+
+def test_all_pairs_come_in_parts(monkeypatch):
+    """However many pairs a tile has, only those of a few queries are held at once."""
+    rng = np.random.default_rng(3)
+    vectors = np.abs(rng.normal(size=(100, 4)))
+    keys = [f"p{i:03}" for i in range(100)]
+    monkeypatch.setattr(topk, "PAIR_CHUNK", 8)
+    find = topk._tile_fn(TopKSpec(k=None, min_score=0.0, exclude_self=True, upper_only=True), 4, False, False, False,
+                         ["_qkey", "_rank", "_ckey", "_score"])
+    sides = [pd.DataFrame({"_key": keys, "_vec": list(vectors), "_asks": asks}) for asks in (True, False)]
+    parts = list(find(iter(sides)))
+    assert len(parts) == 13 and max(map(len, parts)) <= 8 * 100
+    found = {(a, b): score for part in parts for a, _, b, score in part.itertuples(index=False, name=None)}
+    assert found == {(keys[i], keys[j]): pytest.approx(vectors[i] @ vectors[j]) for i in range(100) for j in range(i + 1, 100)}
+
+
+@pytest.mark.parametrize("transform", ["identity", "sigmoid"])
+@pytest.mark.parametrize("places", [None, 2])
+@pytest.mark.parametrize("spread", [0.3, 40.0])
+def test_ties_at_the_last_place_go_to_smaller_keys(transform, places, spread):
+    """Rounded scores and those close to 1 tie often, also where the exact sums differ."""
+    rng = np.random.default_rng(11)
+    q, c = rng.normal(size=(30, 3)) * spread, rng.normal(size=(900, 3))
+    find = topk._tile_fn(TopKSpec(k=7, transform=transform, round_places=places), 3, False, False, False, ["_qkey", "_rank", "_ckey", "_score"])
+    rows = find(pd.DataFrame({"_qkey": range(30), "_qvec": list(q)}), pd.DataFrame({"_ckey": range(900), "_cvec": list(c)}))
+    with np.errstate(over="ignore"):
+        score = q @ c.T if transform == "identity" else 1 / (1 + np.exp(-(q @ c.T)))
+    score = score if places is None else np.round(score, places)
+    for i in range(30):
+        assert rows["_ckey"][rows["_qkey"] == i].tolist() == np.lexsort((np.arange(900), -score[i]))[:7].tolist()
