@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake.operators import recommend as rec
 from reviewlake.plans import recommend, recommend_sql
 from tests.oracle import assert_same, duck
 
@@ -104,3 +105,11 @@ def test_uptake_counts_later_events_on_listed_items(spark, sf01):
         assert (got[method]["requests"], got[method]["taken_up"]) == (n, len(ranks))
         assert got[method]["uptake_rate"] == pytest.approx(len(ranks) / n)
         assert got[method]["mean_rank"] == (pytest.approx(ranks.mean()) if len(ranks) else None)
+
+
+def test_users_are_drawn_for_in_parts(spark, monkeypatch):
+    users = spark.range(20).selectExpr("id as user_id", "array(id, id + 1) as exclude")
+    whole = rec.draw_unseen(users, 50, 5, 42).collect()
+    monkeypatch.setattr(rec, "DRAWN_USERS", 3)
+    assert sorted(rec.draw_unseen(users, 50, 5, 42).collect()) == sorted(whole)
+    assert len(whole) == 100
