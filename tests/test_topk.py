@@ -101,3 +101,21 @@ def test_ties_at_the_last_place_go_to_smaller_keys(transform, places, spread):
     score = score if places is None else np.round(score, places)
     for i in range(30):
         assert rows["_ckey"][rows["_qkey"] == i].tolist() == np.lexsort((np.arange(900), -score[i]))[:7].tolist()
+
+
+def test_later_blocks_return_only_what_may_still_count(monkeypatch):
+    """Also where candidates are scored in many parts and some are barred."""
+    rng = np.random.default_rng(13)
+    q, c, bias = rng.normal(size=(30, 5)), rng.normal(size=(900, 5)), rng.normal(size=900)
+    score = np.round(q @ c.T + bias, 2)
+    barred = [np.argsort(-s)[:3] for s in score]
+    kth = np.sort(score, axis=1)[:, -6]
+    monkeypatch.setattr(topk, "CANDIDATE_PART", 40)
+    find = topk._tile_fn(TopKSpec(k=7, round_places=2), 5, False, True, True, ["_qkey", "_rank", "_ckey", "_score"])
+    rows = find(pd.DataFrame({"_qkey": range(30), "_qvec": list(q), "_exclude": barred, "_kth": kth}),
+                pd.DataFrame({"_ckey": range(900), "_cvec": list(c), "_cbias": bias}))
+    for i in range(30):
+        counts = [j for j in np.lexsort((np.arange(900), -score[i])) if score[i, j] >= kth[i] and j not in barred[i]]
+        found = rows[(rows["_qkey"] == i) & (rows["_score"] >= kth[i])]
+        assert found["_ckey"].tolist() == counts[:7]
+    assert len(rows) < 30 * 7 * 0.7
