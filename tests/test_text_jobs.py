@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from reviewlake.functions.text import is_blank
 from reviewlake.plans import text, text_sql
 from tests.oracle import assert_same, duck
 
@@ -25,3 +26,12 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_blank_texts_hold_white_space_only(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = [None, "", "".join(spaces), *spaces, "\u200b", "\U0001f600", " .\n", "".join(spaces) + "a"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = {r["i"] for r in rows.where(is_blank(rows["t"])).collect()}
+    assert found == set(range(len(texts) - 4))
+    assert "translate" not in str(is_blank(rows["t"]))  # which would read all of a long text
