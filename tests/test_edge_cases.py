@@ -39,6 +39,15 @@ def test_median_fill_and_validity(spark):
     assert wc == 0
 
 
+def test_ratings_of_equal_texts_are_copies(spark):
+    texts = [("ab", "c"), ("a", "bc"), ("ab", None), ("ab", ""), ("ab:", ""), ("ab", "c"), ("ab", None)]  # made up for the test
+    df = spark.createDataFrame([(i, "u", "a", 5.0, t, s, None, 1.0, None) for i, (t, s) in enumerate(texts)], REVIEWS_SCHEMA)
+    clean = cleaning.clean_ratings(df)
+    assert sorted(r["review_id"] for r in clean.collect()) == [0, 1, 2, 3, 4]
+    keys = clean._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [", 1)[1].split("]", 1)[0]
+    assert len(keys.split(", ")) == len(df.columns) - 2  # one digest stands for both texts
+
+
 def test_first_seen_ids_and_surrogates(spark):
     df = _reviews(spark, [(1, "b", "x", 4.0, "t", "[123, 200]", 1.0), (2, "a", "x", 3.0, "t", None, 1.0),
                           (3, "b", "y", 2.0, "t", None, 1.0)])
